@@ -21,9 +21,9 @@ PLAN_COLS = schemas.columns("move_plans")
 PLAN_SELECT = ", ".join(PLAN_COLS)
 
 # Usual parameters of the listing reports.
-MOVES_ON_DAY = dt.date(2018, 6, 30)
+MOVES_ON_DAY = dt.date(2018, 6, 20)
 PARTNER_ID = 7
-UUID_PREFIX = "A1"
+UUID_PREFIX = "4D"
 ZIP_YEAR = 2018
 ZIP_TOP = 50
 RECENT_ADDRESSES = 10000
