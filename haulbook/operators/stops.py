@@ -54,6 +54,6 @@ def plan_stops(plans: DataFrame, addresses: DataFrame, extra_plan_columns=()) ->
     return joined
 
 
-def flatten_stops(stops: DataFrame, fields=("address_id", "state", "latitude", "longitude")) -> list:
+def flatten_stops(fields=("address_id", "state", "latitude", "longitude")) -> list:
     """Columns ``<prefix>_<field>`` for every role, in route order."""
     return [F.col(f"{p}.{f}").alias(f"{p}_{f}") for _, p in ROLES for f in fields]
