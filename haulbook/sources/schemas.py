@@ -9,7 +9,21 @@ NULL for a column a file lacks.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 PLAN_COLUMNS = (
     "id BIGINT, uuid STRING, user_id BIGINT, white_label_id BIGINT, frozen_price_chart_id BIGINT, "
@@ -114,11 +128,35 @@ DDL = {
 TABLES = tuple(DDL)
 
 
+_SIMPLE_TYPES = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+_DECIMAL = re.compile(r"DECIMAL\((\d+),(\d+)\)")
+
+
+def _data_type(text: str) -> DataType:
+    found = _DECIMAL.fullmatch(text)
+    if found:
+        return DecimalType(int(found.group(1)), int(found.group(2)))
+    return _SIMPLE_TYPES[text]
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    # Columns are separated by ", "; decimal types carry their comma without a space.
+    return [tuple(part.split(" ", 1)) for part in ddl.split(", ")]
+
+
 def schema(name: str) -> StructType:
-    """The declared StructType of a table."""
-    return StructType.fromDDL(DDL[name])
+    """The declared StructType of a table (built without a running Spark context)."""
+    return StructType([StructField(c, _data_type(t), True) for c, t in _fields(DDL[name])])
 
 
 def columns(name: str) -> list[str]:
     """Column names of a table in declared order."""
-    return [f.name for f in schema(name).fields]
+    return [c for c, _ in _fields(DDL[name])]
