@@ -12,8 +12,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to Spark.
 
-    The count runs one small job on the dimension side.  Beyond the bound the
-    join stays a shuffle join, where adaptive execution splits skewed keys.
+    Meant for dimension tables (movers, rate cards, their locations and
+    calendars), which grow with the number of movers, not with plans.  The
+    bound is measured with one small counting job that stops after
+    ``max_rows + 1`` rows.  Beyond the bound the join stays a shuffle join,
+    where adaptive execution splits skewed keys.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

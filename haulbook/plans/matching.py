@@ -431,11 +431,28 @@ def _coverage(cands: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
-    """Candidates with coverage, calendar terms and ``failed_stage`` (NULL = eligible)."""
+def _first_failed(checks) -> Column:
+    failed = None
+    for stage, cond in checks:
+        failed = F.when(cond, F.lit(stage)) if failed is None else failed.when(cond, F.lit(stage))
+    return failed
+
+
+OUTCOME_COLUMNS = ["request_id", "price_chart_id", "mover_id", "failed_stage"]
+
+
+def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFrame, DataFrame]:
+    """Return (eligible candidates with all their terms, outcome of every candidate).
+
+    Rules run in three rounds, each on the survivors of the one before: the
+    licence, volume and minimum-distance rules on the raw candidates; coverage
+    and the service rules on those left; calendar capacity last.  A
+    candidate leaves a round tagged with the first stage it failed, into a
+    narrow outcome frame (request, card, mover, stage) that the rejection
+    reasons are computed from.
+    """
     cands = candidate_pairs(t, ctx, whitelist)
-    zips = broadcast_if_small(zip_states(t.addresses))
-    cands = cands.join(zips, F.col("zip") == F.col("_zip"), "left").drop("_zip")
+    cands = cands.join(zip_states(t.addresses), F.col("zip") == F.col("_zip"), "left").drop("_zip")
 
     v = F.col("volume")
     pu_state = F.col("pu.state")
@@ -454,18 +471,22 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
         .otherwise(storage_ok & within_volume)
     )
     wh = (F.col("latitude"), F.col("longitude"))
-    short_base = F.when(F.col("do.latitude").isNotNull() & F.col("do.longitude").isNotNull(), _miles(_pos("do"), _pos("pu"))).otherwise(
-        F.col("distance_to_pu")
-    )
+    short_base = F.when(
+        F.col("do.latitude").isNotNull() & F.col("do.longitude").isNotNull(), _miles(_pos("do"), _pos("pu"))
+    ).otherwise(F.col("distance_to_pu"))
     too_short = (
         (haul != "interstate")
         & pu_state.isin(*MINIMUM_DISTANCE_STATES)
         & (F.col("local_consult_only") == False)
         & (F.col("minimum_job_distance").cast("double") >= short_base)
     )
-    cands = cands.withColumn("_s2", is_true(licensed)).withColumn("_s3", _deleted(too_short))
-    cands = _coverage(cands, t.mover_locations)
+    first = cands.withColumn(
+        "failed_stage", _first_failed([(2, ~is_true(licensed)), (3, _deleted(too_short))])
+    )
+    outcomes = [first.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS)]
+    passed = first.filter(F.col("failed_stage").isNull()).drop("failed_stage", "zip_state")
 
+    covered = _coverage(passed, t.mover_locations)
     epu_far = F.col("extra_pick_up_enabled") & (_miles(_pos("epu"), wh) > F.col("range").cast("double"))
     kind = F.col("location_type")
     edo_far = F.when(kind == "local", _miles(wh, _pos("edo")) > F.col("drop_off_mileage").cast("double")).when(
@@ -474,7 +495,9 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
         > F.greatest(F.lit(float(STATE_EXTRA_DROP_OFF_FLOOR)), F.col("drop_off_mileage").cast("double")),
     ).when(
         kind == "city",
-        great_circle_miles(F.col("location_latitude"), F.col("location_longitude"), F.col("edo.latitude"), F.col("edo.longitude"))
+        great_circle_miles(
+            F.col("location_latitude"), F.col("location_longitude"), F.col("edo.latitude"), F.col("edo.longitude")
+        )
         > F.col("location_range").cast("double"),
     )
     no_stops = F.col("extra_stop_enabled") == False
@@ -486,17 +509,44 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
     ).cast("double")
     no_do = F.col("do").isNull()
     sit = F.col("sit_date").isNotNull()
+    service_checks = [
+        (4, _deleted(epu_far) | kind.isNull()),
+        (5, F.col("extra_drop_off_enabled") & (_deleted(no_stops) | _deleted(edo_far))),
+        (6, F.col("extra_pick_up_enabled") & _deleted(no_stops)),
+        (7, _deleted(wants_packing) & _deleted(F.col("packing") == False)),
+        (
+            8,
+            _deleted(wants_unpacking)
+            & (_deleted(F.col("packing") == False) | _deleted(F.col("unpacking") == False)),
+        ),
+        (
+            9,
+            F.col("box_date").isNotNull()
+            & (_deleted(F.col("box_delivery") == False) | _deleted(box_far)),
+        ),
+        (10, F.col("has_piano") & _deleted(F.col("piano") == False)),
+        (11, no_do & _deleted((F.col("warehousing") == False) | (F.col("storage") == False))),
+        (12, sit & _deleted((F.col("storage_in_transit") == False) | (F.col("storage") == False))),
+        (13, (F.col("num_crating") > 0) & _deleted(F.col("crating") == False)),
+        (14, F.col("has_assembly") & _deleted(F.col("disassembly_assembly") == False)),
+        (15, F.col("has_wall_removal") & _deleted(F.col("wall_dismounting") == False)),
+    ]
+    second = covered.withColumn("failed_stage", _first_failed(service_checks))
+    outcomes.append(second.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS))
+    served = second.filter(F.col("failed_stage").isNull()).drop("failed_stage")
 
     # Calendar: rates from the candidate's own card on the move date; capacity
     # from the mover's newest card when the candidate is the pinned card.
-    cap_chart = F.when(F.col("price_chart_id") == F.col("frozen_pc_id"), F.col("frozen_latest_pc_id")).otherwise(
-        F.col("price_chart_id")
+    served = served.withColumn(
+        "_cap_chart",
+        F.when(F.col("price_chart_id") == F.col("frozen_pc_id"), F.col("frozen_latest_pc_id")).otherwise(
+            F.col("price_chart_id")
+        ),
     )
-    cands = cands.withColumn("_cap_chart", cap_chart)
     cal = t.daily_adjustments
-    cands = calendar_terms(cands, cal, "price_chart_id", "move_date")
-    cands = calendar_terms(cands, cal, "_cap_chart", "move_date", prefix="_cap_")
-    cands = calendar_terms(cands, cal, "_cap_chart", "sit_date", prefix="_sit_")
+    served = calendar_terms(served, cal, "price_chart_id", "move_date")
+    served = calendar_terms(served, cal, "_cap_chart", "move_date", prefix="_cap_")
+    served = calendar_terms(served, cal, "_cap_chart", "sit_date", prefix="_sit_")
     load = booked_load(t.jobs, t.move_plans, t.price_charts)
     day_load = load.select(
         F.col("mover_id").alias("_lm"), F.col("move_date").alias("_ld"), F.col("am").alias("_am"), F.col("pm").alias("_pm")
@@ -504,7 +554,7 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
     sit_load = load.select(
         F.col("mover_id").alias("_sm"), F.col("move_date").alias("_sd"), F.col("am").alias("_sam"), F.col("pm").alias("_spm")
     )
-    cands = cands.join(
+    served = served.join(
         day_load, (F.col("mover_id") == F.col("_lm")) & (F.col("move_date") == F.col("_ld")), "left"
     ).join(sit_load, (F.col("mover_id") == F.col("_sm")) & (F.col("sit_date") == F.col("_sd")), "left")
     am = F.coalesce(F.col("_am"), F.lit(0))
@@ -513,54 +563,27 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
     sam = F.coalesce(F.col("_sam"), F.lit(0))
     spm = F.coalesce(F.col("_spm"), F.lit(0))
     sit_avail, _ = net_capacity(F.col("_sit_capacity_primary"), F.col("_sit_capacity_secondary"), sam, spm)
-    cands = cands.withColumns(
+    served = served.withColumns(
         {"net_am": net_am.cast("int"), "net_pm": net_pm.cast("int"), "sit_avail": sit_avail.cast("int")}
     )
     slot_open = F.col("for_estimate") | is_true(
         F.when(F.col("slot") == "am", F.col("net_am") > 0).otherwise(F.col("net_pm") > 0)
     )
     sit_full = sit & ~F.col("for_estimate") & (F.col("sit_avail") <= 0)
-
-    checks = [
-        (2, ~F.col("_s2")),
-        (3, F.col("_s3")),
-        (4, _deleted(epu_far) | kind.isNull()),
-        (5, F.col("extra_drop_off_enabled") & (_deleted(no_stops) | _deleted(edo_far))),
-        (6, F.col("extra_pick_up_enabled") & _deleted(no_stops)),
-        (7, _deleted(wants_packing) & _deleted(F.col("packing") == False)),
-        (
-            8,
-            _deleted(wants_unpacking)
-            & (_deleted(F.col("packing") == False) | _deleted(F.col("unpacking") == False)),
-        ),
-        (
-            9,
-            F.col("box_date").isNotNull()
-            & (_deleted(F.col("box_delivery") == False) | _deleted(box_far)),
-        ),
-        (10, F.col("has_piano") & _deleted(F.col("piano") == False)),
-        (11, no_do & _deleted((F.col("warehousing") == False) | (F.col("storage") == False))),
-        (12, sit & _deleted((F.col("storage_in_transit") == False) | (F.col("storage") == False))),
-        (13, (F.col("num_crating") > 0) & _deleted(F.col("crating") == False)),
-        (14, F.col("has_assembly") & _deleted(F.col("disassembly_assembly") == False)),
-        (15, F.col("has_wall_removal") & _deleted(F.col("wall_dismounting") == False)),
-        (16, ~slot_open),
-        (17, _deleted(sit_full)),
-    ]
-    failed = None
-    for stage, cond in checks:
-        failed = F.when(cond, F.lit(stage)) if failed is None else failed.when(cond, F.lit(stage))
-    drop = [c for c in cands.columns if c.startswith("_") and c not in ("_cap_chart",)]
-    return cands.withColumn("failed_stage", failed).drop(*drop, "_cap_chart")
-
-
-def eligible_candidates(staged: DataFrame) -> DataFrame:
-    return staged.filter(F.col("failed_stage").isNull())
+    third = served.withColumn(
+        "failed_stage", _first_failed([(16, ~slot_open), (17, _deleted(sit_full))])
+    )
+    drop = [c for c in third.columns if c.startswith("_")]
+    third = materialize(third.drop(*drop))
+    outcomes.append(third.select(*OUTCOME_COLUMNS))
+    eligible = third.filter(F.col("failed_stage").isNull()).drop("failed_stage")
+    outcome = outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
+    return eligible, outcome
 
 
-def eligible_movers(ctx: DataFrame, staged: DataFrame) -> DataFrame:
+def eligible_movers(ctx: DataFrame, eligible: DataFrame) -> DataFrame:
     """Per request, the sorted ids of movers passing every rule (empty when none)."""
-    ids = eligible_candidates(staged).groupBy("request_id").agg(
+    ids = eligible.groupBy("request_id").agg(
         F.sort_array(F.collect_set("mover_id")).alias("mover_ids")
     )
     return ctx.select("request_id", "move_plan_id").join(ids, "request_id", "left").select(
@@ -570,14 +593,14 @@ def eligible_movers(ctx: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reasons(t: Tables, ctx: DataFrame, staged: DataFrame, whitelist=()) -> DataFrame:
+def rejection_reasons(t: Tables, ctx: DataFrame, outcome: DataFrame, whitelist=()) -> DataFrame:
     """For each request no mover can serve: the stage where its last candidate dropped out.
 
     Out-of-range cards never become candidates, so "no visible mover at all"
     is told apart from "none in pick-up range" by counting each request's
     visible movers separately.
     """
-    per_request = staged.groupBy("request_id").agg(
+    per_request = outcome.groupBy("request_id").agg(
         F.count_if(F.col("failed_stage").isNull()).alias("_ok"),
         F.max("failed_stage").alias("_stage"),
     )
@@ -618,10 +641,12 @@ def rejection_reasons(t: Tables, ctx: DataFrame, staged: DataFrame, whitelist=()
 def run_eligible_movers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)))
-    return eligible_movers(ctx, staged_candidates(t, ctx))
+    eligible, _ = staged_candidates(t, ctx)
+    return eligible_movers(ctx, eligible)
 
 
 def run_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)))
-    return rejection_reasons(t, ctx, staged_candidates(t, ctx))
+    _, outcome = staged_candidates(t, ctx)
+    return rejection_reasons(t, ctx, outcome)

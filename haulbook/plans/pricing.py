@@ -217,9 +217,21 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     """Itemised quote per eligible candidate, with discounts, adjustments, shares and rank."""
     c = eligible
     c = c.join(route_miles(c, t.route_distances), KEYS, "left")
-    c = c.join(_item_handling(c, t.plan_items, t.item_handling_charges), KEYS, "left")
     c = c.join(_crating(c, t.plan_items), KEYS, "left")
-    c = c.join(_tiers(c, t.volume_tiers), KEYS, "left")
+    # Optional card inputs: an absent table contributes nothing, so its join is skipped.
+    if t.has("item_handling_charges"):
+        c = c.join(_item_handling(c, t.plan_items, t.item_handling_charges), KEYS, "left")
+    else:
+        c = c.withColumn("item_handling", F.lit(None).cast("decimal(20,2)"))
+    if t.has("volume_tiers"):
+        c = c.join(_tiers(c, t.volume_tiers), KEYS, "left")
+    else:
+        c = c.withColumns(
+            {
+                "long_tier_total": F.lit(None).cast("decimal(24,6)"),
+                "local_tier_total": F.lit(None).cast("decimal(24,6)"),
+            }
+        )
 
     local = F.col("location_type") == "local"
     sit = F.col("sit_date").isNotNull()
@@ -314,14 +326,24 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     # Adjustments apply to an estimate with exactly one quote.
     n_quotes = F.count(F.lit(1)).over(Window.partitionBy("request_id"))
     c = c.withColumn("_single", F.col("for_estimate") & (n_quotes == 1))
-    c = c.join(_ledgers(t.admin_adjustments), "move_plan_id", "left")
+    if t.has("admin_adjustments"):
+        c = c.join(_ledgers(t.admin_adjustments), "move_plan_id", "left")
+    else:
+        empty = F.lit(None).cast(
+            "array<struct<created_at:timestamp_ntz,id:bigint,percentage:decimal(6,2),amount_in_cents:bigint>>"
+        )
+        c = c.withColumns({"_before": empty, "_both": empty, "_mover": empty, "_platform": empty})
     before = fold_ledger(F.col("base_subtotal"), F.col("_before"))
     c = c.withColumn("_fold_before", F.when(F.col("_single"), before))
     sub = F.coalesce(F.col("_fold_before.value"), F.col("base_subtotal")).cast("decimal(28,12)")
     adj_before = F.coalesce(F.col("_fold_before.change"), F.lit(0)).cast("decimal(28,12)")
     c = c.withColumns({"subtotal": sub, "adjustment_before": adj_before})
 
-    sp = c.join(_specials(c, t.mover_specials), "price_chart_id", "left")
+    if t.has("mover_specials"):
+        sp = c.join(_specials(c, t.mover_specials), "price_chart_id", "left")
+    else:
+        body = "struct<id:bigint,percentage:boolean,discount_percentage:int,discount_cents:int>"
+        sp = c.withColumns({n: F.lit(None).cast(body) for n in ("_short", "_long", "_short_pct", "_long_pct")})
     pick = F.when(local, F.col("_short")).otherwise(F.col("_long"))
     pick_pct = F.when(local, F.col("_short_pct")).otherwise(F.col("_long_pct"))
     special_value = F.when(
@@ -344,15 +366,24 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     sp = sp.join(_requested(t.estimate_logs), ["move_plan_id", "mover_id"], "left").withColumn(
         "requested_discount", F.coalesce(F.col("_requested"), _zero())
     )
-    coupons = broadcast_if_small(
-        t.coupons.filter(F.col("active") == F.lit(True)).select(
-            F.col("id").alias("_coupon"),
-            F.col("percentage").alias("_cp"),
-            F.col("discount_percentage").alias("_cpct"),
-            F.col("discount_cents").alias("_ccents"),
+    if t.has("coupons"):
+        coupons = broadcast_if_small(
+            t.coupons.filter(F.col("active") == F.lit(True)).select(
+                F.col("id").alias("_coupon"),
+                F.col("percentage").alias("_cp"),
+                F.col("discount_percentage").alias("_cpct"),
+                F.col("discount_cents").alias("_ccents"),
+            )
+        )
+        sp = sp.join(coupons, F.col("coupon_id") == F.col("_coupon"), "left")
+    else:
+        sp = sp.withColumns(
+            {
+                "_cp": F.lit(None).cast("boolean"),
+                "_cpct": F.lit(None).cast("decimal(6,2)"),
+                "_ccents": F.lit(None).cast("int"),
+            }
         )
-    )
-    sp = sp.join(coupons, F.col("coupon_id") == F.col("_coupon"), "left")
     coupon = (
         F.when(F.col("_cp") == F.lit(True), -F.col("_cpct") * _d("0.01") * (F.col("subtotal") + F.col("mover_special_discount")))
         .when(F.col("_cp") == F.lit(False), -dollars_from_cents(F.col("_ccents")))
@@ -473,11 +504,11 @@ QUOTE_COLUMNS = [
 
 
 def quote_movers(t: Tables, requests: DataFrame, options: QuoteOptions = QuoteOptions()):
-    """Match and price every request; returns (context, staged candidates, quotes)."""
+    """Match and price every request; returns (context, candidate outcomes, quotes)."""
     ctx = matching.materialize(matching.request_context(t, requests, options))
-    staged = matching.materialize(matching.staged_candidates(t, ctx))
-    quotes = price_quotes(t, matching.eligible_candidates(staged), options)
-    return ctx, staged, quotes
+    eligible, outcome = matching.staged_candidates(t, ctx)
+    quotes = price_quotes(t, eligible, options)
+    return ctx, outcome, quotes
 
 
 def quote_table(quotes: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Capturing the Python call site of every column expression costs several
+    # JVM round trips per call; the large matching and pricing plans are built
+    # noticeably faster without it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

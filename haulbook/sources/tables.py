@@ -39,6 +39,15 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def has(self, name: str) -> bool:
+        """Whether an optional table is present (required tables always are)."""
+        if name in schemas.TABLES[:12]:
+            return True
+        path = table_path(self.root, name)
+        if path.startswith(("/", "file:")):
+            return os.path.exists(path.removeprefix("file:"))
+        return read_optional(self.spark, self.root, name).limit(1).count() > 0
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.DDL:
             raise AttributeError(name)
