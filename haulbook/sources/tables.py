@@ -32,15 +32,24 @@ def read_optional(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables under one folder: ``Tables(spark, root).jobs``."""
+    """Lazy accessor for the tables under one folder: ``Tables(spark, root).jobs``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``frames`` supplies tables as DataFrames instead (for tables built in
+    memory); with ``frames`` and no ``root``, a table not supplied is empty.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, frames=None):
         self.spark = spark
         self.root = root
+        self._frames = dict(frames or {})
         self._cache: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
         """Whether an optional table is present (required tables always are)."""
+        if name in self._frames:
+            return True
+        if self.root is None:
+            return False
         if name in schemas.TABLES[:12]:
             return True
         path = table_path(self.root, name)
@@ -51,6 +60,10 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.DDL:
             raise AttributeError(name)
+        if name not in self._cache and name in self._frames:
+            self._cache[name] = self._frames[name]
+        if name not in self._cache and self.root is None:
+            self._cache[name] = self.spark.createDataFrame([], schemas.schema(name))
         if name not in self._cache:
             required = name in schemas.TABLES[:12]
             reader = read_table if required else read_optional
