@@ -16,7 +16,12 @@ TERMS = (
 
 
 def calendar_terms(
-    requests: DataFrame, calendar: DataFrame, chart_col: str, date_col: str, prefix: str = ""
+    requests: DataFrame,
+    calendar: DataFrame,
+    chart_col: str,
+    date_col: str,
+    prefix: str = "",
+    broadcast: bool = False,
 ) -> DataFrame:
     """Attach the four calendar terms of ``chart_col`` on ``date_col`` to each request row.
 
@@ -24,7 +29,9 @@ def calendar_terms(
     the lowest-id row for that weekday (Sunday 0).  Each term is the dated
     value when present and not NULL, else the weekday value.  Each calendar
     side is first reduced to one row per key with a partial aggregation, so
-    the two left joins cannot multiply requests.
+    the two left joins cannot multiply requests.  ``broadcast`` ships the
+    reduced calendar to every task (for a calendar of proven size), so the
+    request side is not shuffled.
     """
     body = F.struct("id", *TERMS)
     dated = (
@@ -37,6 +44,8 @@ def calendar_terms(
         .groupBy(F.col("price_chart_id").alias("_wc"), F.col("weekday").alias("_wd"))
         .agg(F.min(body).alias("_weekly"))
     )
+    if broadcast:
+        dated, weekly = F.broadcast(dated), F.broadcast(weekly)
     joined = (
         requests.withColumn("_req_wd", weekday_sunday0(F.col(date_col)))
         .join(

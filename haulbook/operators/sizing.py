@@ -21,3 +21,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_dimension(df: DataFrame, tables, *names: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a frame with at most one row per row of the named dimension tables.
+
+    The bound is proven by measuring the source tables once (``tables.rows``)
+    rather than counting every frame derived from them.
+    """
+    if all(tables.rows(n) <= max_rows for n in names):
+        return F.broadcast(df)
+    return df

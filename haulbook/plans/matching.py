@@ -28,11 +28,11 @@ from haulbook.functions.states import is_true
 from haulbook.operators.calendar import calendar_terms
 from haulbook.operators.charts import current_charts
 from haulbook.operators.radius import radius_join
-from haulbook.operators.sizing import broadcast_if_small
+from haulbook.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_dimension
 from haulbook.operators.stops import plan_stops
 from haulbook.plans.preparation import first_live_job, haul_of, resolve_coupon
 from haulbook.plans.ratecards import booked_load, net_capacity
-from haulbook.session import configured_checkpoint_dir
+from haulbook.session import configured_checkpoint_dir, shared_work_dir
 from haulbook.settings import MILES_PER_METRE, METRES_PER_MILE, MINIMUM_DISTANCE_STATES, ROLES
 from haulbook.settings import STATE_EXTRA_DROP_OFF_FLOOR, QuoteOptions
 from haulbook.sources.tables import Tables
@@ -67,15 +67,21 @@ STAGES = (
 STAGE_NAMES = dict(STAGES)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of a frame reused by several branches.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder when
-    one is configured; otherwise the frame is returned as it is.
+    The frame is written once as a Parquet table in a fresh folder under the
+    session's shared checkpoint folder and read back, so later branches (and
+    retries after a lost executor) start from the table rather than
+    recomputing the joins before it.  Without a checkpoint folder the frame
+    is returned as it is.
     """
-    if configured_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    if not configured_checkpoint_dir(spark):
+        return df
+    path = shared_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def requests_for_all_plans(plans: DataFrame, for_estimate: bool = False) -> DataFrame:
@@ -221,8 +227,8 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
         F.col("mover_id").alias("_fm"), F.col("id").alias("frozen_latest_pc_id")
     )
     return (
-        ctx.join(broadcast_if_small(charts), F.col("frozen_pc_id") == F.col("_fpc"), "left")
-        .join(broadcast_if_small(newest), F.col("frozen_mover_id") == F.col("_fm"), "left")
+        ctx.join(broadcast_dimension(charts, t, "price_charts"), F.col("frozen_pc_id") == F.col("_fpc"), "left")
+        .join(broadcast_dimension(newest, t, "price_charts"), F.col("frozen_mover_id") == F.col("_fm"), "left")
         .drop("_fpc", "_fm")
     )
 
@@ -252,7 +258,9 @@ def candidate_pairs(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
     """
     sites = _chart_sites(t, whitelist)
     current_ids = current_charts(t.price_charts).select(F.col("id").alias("price_chart_id"))
-    current = broadcast_if_small(sites.join(current_ids, "price_chart_id", "left_semi"))
+    current = broadcast_dimension(
+        sites.join(current_ids, "price_chart_id", "left_semi"), t, "price_charts"
+    )
     pts = ctx.select("*", F.col("pu.latitude").alias("_lat"), F.col("pu.longitude").alias("_lon"))
     sited = current.select(
         "*",
@@ -268,7 +276,8 @@ def candidate_pairs(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
     )
     pinned_sites = sites.join(current_ids, "price_chart_id", "left_anti")
     pinned = pts.join(
-        broadcast_if_small(pinned_sites), F.col("frozen_pc_id") == F.col("price_chart_id")
+        broadcast_dimension(pinned_sites, t, "price_charts"),
+        F.col("frozen_pc_id") == F.col("price_chart_id"),
     )
     d = great_circle_miles(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
     pinned = pinned.withColumn("distance_to_pu", d).filter(
@@ -292,7 +301,7 @@ def _deleted(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _coverage(cands: DataFrame, locations: DataFrame) -> DataFrame:
+def _coverage(cands: DataFrame, t: Tables) -> DataFrame:
     """Attach local, state or city coverage terms to each candidate (at most one)."""
     keys = ["request_id", "price_chart_id"]
     target_lat = F.coalesce(F.col("do.latitude"), F.col("pu.latitude"))
@@ -303,7 +312,8 @@ def _coverage(cands: DataFrame, locations: DataFrame) -> DataFrame:
     is_local = is_true(F.col("local_moves")) & is_true(local_d <= F.col("drop_off_mileage").cast("double"))
     cands = cands.withColumn("_is_local", is_local)
 
-    states = broadcast_if_small(
+    locations = t.mover_locations
+    states = broadcast_dimension(
         locations.filter(
             (F.col("location_type") == "state") & (F.col("active") == F.lit(True))
         ).select(
@@ -317,7 +327,9 @@ def _coverage(cands: DataFrame, locations: DataFrame) -> DataFrame:
             F.col("dedicated").alias("_lded"),
             F.col("extra_fee").alias("_lfee"),
             F.col("range").alias("_lrange"),
-        )
+        ),
+        t,
+        "mover_locations",
     )
     probe = cands.filter(~F.col("_is_local")).select(
         *keys, F.col("do.state").alias("_do_state"), F.col("edo.state").alias("_edo_state")
@@ -347,7 +359,7 @@ def _coverage(cands: DataFrame, locations: DataFrame) -> DataFrame:
         .select(*keys)
         .join(cands.select(*keys, "do", "edo"), keys)
     )
-    cities = broadcast_if_small(
+    cities = broadcast_dimension(
         locations.filter(
             (F.col("location_type") == "city") & (F.col("active") == F.lit(True))
         ).select(
@@ -363,7 +375,9 @@ def _coverage(cands: DataFrame, locations: DataFrame) -> DataFrame:
             F.col("partially_active").alias("_cpartial"),
             F.col("latitude").alias("_clat"),
             F.col("longitude").alias("_clon"),
-        )
+        ),
+        t,
+        "mover_locations",
     )
     city_d = great_circle_miles(F.col("_clat"), F.col("_clon"), F.col("do.latitude"), F.col("do.longitude"))
     city_hits = (
@@ -486,7 +500,7 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
     outcomes = [first.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS)]
     passed = first.filter(F.col("failed_stage").isNull()).drop("failed_stage", "zip_state")
 
-    covered = _coverage(passed, t.mover_locations)
+    covered = _coverage(passed, t)
     epu_far = F.col("extra_pick_up_enabled") & (_miles(_pos("epu"), wh) > F.col("range").cast("double"))
     kind = F.col("location_type")
     edo_far = F.when(kind == "local", _miles(wh, _pos("edo")) > F.col("drop_off_mileage").cast("double")).when(
@@ -544,9 +558,10 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         ),
     )
     cal = t.daily_adjustments
-    served = calendar_terms(served, cal, "price_chart_id", "move_date")
-    served = calendar_terms(served, cal, "_cap_chart", "move_date", prefix="_cap_")
-    served = calendar_terms(served, cal, "_cap_chart", "sit_date", prefix="_sit_")
+    small = t.rows("daily_adjustments") <= DEFAULT_BROADCAST_ROWS
+    served = calendar_terms(served, cal, "price_chart_id", "move_date", broadcast=small)
+    served = calendar_terms(served, cal, "_cap_chart", "move_date", prefix="_cap_", broadcast=small)
+    served = calendar_terms(served, cal, "_cap_chart", "sit_date", prefix="_sit_", broadcast=small)
     load = booked_load(t.jobs, t.move_plans, t.price_charts)
     day_load = load.select(
         F.col("mover_id").alias("_lm"), F.col("move_date").alias("_ld"), F.col("am").alias("_am"), F.col("pm").alias("_pm")
@@ -574,7 +589,7 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         "failed_stage", _first_failed([(16, ~slot_open), (17, _deleted(sit_full))])
     )
     drop = [c for c in third.columns if c.startswith("_")]
-    third = materialize(third.drop(*drop))
+    third = materialize(third.drop(*drop), "quote_candidates")
     outcomes.append(third.select(*OUTCOME_COLUMNS))
     eligible = third.filter(F.col("failed_stage").isNull()).drop("failed_stage")
     outcome = outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
@@ -610,7 +625,7 @@ def rejection_reasons(t: Tables, ctx: DataFrame, outcome: DataFrame, whitelist=(
     listed = (
         ctx.filter(F.col("mover_ids").isNotNull())
         .select("request_id", "for_estimate", F.explode("mover_ids").alias("mover_id"))
-        .join(broadcast_if_small(sites), "mover_id")
+        .join(broadcast_dimension(sites, t, "price_charts"), "mover_id")
         .filter(F.col("_visible") | F.col("for_estimate"))
         .groupBy("request_id")
         .agg(F.count(F.lit(1)).alias("_listed"))
@@ -640,13 +655,13 @@ def rejection_reasons(t: Tables, ctx: DataFrame, outcome: DataFrame, whitelist=(
 
 def run_eligible_movers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)))
+    ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)), "quote_requests")
     eligible, _ = staged_candidates(t, ctx)
     return eligible_movers(ctx, eligible)
 
 
 def run_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)))
+    ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)), "quote_requests")
     _, outcome = staged_candidates(t, ctx)
     return rejection_reasons(t, ctx, outcome)

@@ -505,7 +505,7 @@ QUOTE_COLUMNS = [
 
 def quote_movers(t: Tables, requests: DataFrame, options: QuoteOptions = QuoteOptions()):
     """Match and price every request; returns (context, candidate outcomes, quotes)."""
-    ctx = matching.materialize(matching.request_context(t, requests, options))
+    ctx = matching.materialize(matching.request_context(t, requests, options), "quote_requests")
     eligible, outcome = matching.staged_candidates(t, ctx)
     quotes = price_quotes(t, eligible, options)
     return ctx, outcome, quotes

@@ -43,6 +43,13 @@ class Tables:
         self.root = root
         self._frames = dict(frames or {})
         self._cache: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
+
+    def rows(self, name: str) -> int:
+        """Row count of a table, measured once per accessor."""
+        if name not in self._rows:
+            self._rows[name] = getattr(self, name).count()
+        return self._rows[name]
 
     def has(self, name: str) -> bool:
         """Whether an optional table is present (required tables always are)."""
