@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,20 +68,23 @@ STAGES = (
 STAGE_NAMES = dict(STAGES)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", key: str = "request_id") -> DataFrame:
     """Cut the lineage of a frame reused by several branches.
 
-    The frame is written once as a Parquet table in a fresh folder under the
-    session's shared checkpoint folder and read back, so later branches (and
+    The frame is hash-partitioned on ``key`` into twice the cluster's
+    parallelism, written once as a Parquet table in a fresh folder under the
+    session's shared checkpoint folder and read back: later branches (and
     retries after a lost executor) start from the table rather than
-    recomputing the joins before it.  Without a checkpoint folder the frame
-    is returned as it is.
+    recomputing the joins before it, and every later stage starts from
+    evenly sized files, whatever the size of the frame.  Without a checkpoint
+    folder the frame is returned as it is.
     """
     spark = df.sparkSession
     if not configured_checkpoint_dir(spark):
         return df
     path = shared_work_dir(spark, name)
-    df.write.parquet(path)
+    parts = 2 * spark.sparkContext.defaultParallelism
+    df.repartition(parts, key).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -494,9 +498,11 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         & (F.col("local_consult_only") == False)
         & (F.col("minimum_job_distance").cast("double") >= short_base)
     )
+    # Rounds one and two feed several branches (their failures, coverage
+    # probes and the next round), so each is computed once and kept.
     first = cands.withColumn(
         "failed_stage", _first_failed([(2, ~is_true(licensed)), (3, _deleted(too_short))])
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     outcomes = [first.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS)]
     passed = first.filter(F.col("failed_stage").isNull()).drop("failed_stage", "zip_state")
 
@@ -545,7 +551,9 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         (14, F.col("has_assembly") & _deleted(F.col("disassembly_assembly") == False)),
         (15, F.col("has_wall_removal") & _deleted(F.col("wall_dismounting") == False)),
     ]
-    second = covered.withColumn("failed_stage", _first_failed(service_checks))
+    second = covered.withColumn("failed_stage", _first_failed(service_checks)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     outcomes.append(second.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS))
     served = second.filter(F.col("failed_stage").isNull()).drop("failed_stage")
 
@@ -592,7 +600,11 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
     third = materialize(third.drop(*drop), "quote_candidates")
     outcomes.append(third.select(*OUTCOME_COLUMNS))
     eligible = third.filter(F.col("failed_stage").isNull()).drop("failed_stage")
-    outcome = outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
+    outcome = materialize(
+        outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2]), "quote_outcomes"
+    )
+    first.unpersist()
+    second.unpersist()
     return eligible, outcome
 
 
