@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,3 +120,28 @@ REPEAT_CUSTOMERS_SQL = _repeat_sql()
 def run_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return repeat_customers(yearly_bookings(t.move_plans, t.jobs))
+
+
+# ---------------------------------------------------------------- sign-ups
+# Accounts are counted from the day after this date, as the standing report does.
+SIGNUPS_SINCE = _dt.date(2018, 6, 1)
+
+
+def signups_by_provider(users: DataFrame, since=SIGNUPS_SINCE) -> DataFrame:
+    """Accounts created after ``since`` (strictly), per sign-up provider; NULL is its own group."""
+    after = F.col("created_at") > F.lit(_dt.datetime.combine(since, _dt.time())).cast("timestamp_ntz")
+    return users.filter(after).groupBy("provider").agg(F.count(F.lit(1)).alias("signups")).select(
+        "signups", "provider"
+    )
+
+
+SIGNUPS_BY_PROVIDER_SQL = f"""
+SELECT count(*) AS signups, provider FROM users
+WHERE created_at > TIMESTAMP '{SIGNUPS_SINCE.isoformat()} 00:00:00'
+GROUP BY provider
+"""
+
+
+def run_signups_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups per provider from the users table stored with the tables (empty without one)."""
+    return signups_by_provider(Tables(spark, root).users)

@@ -123,6 +123,19 @@ DDL = {
         "amount_in_cents BIGINT, percentage DECIMAL(6,2), is_applied_before_discounts BOOLEAN"
     ),
     "item_handling_charges": "id BIGINT, price_chart_id BIGINT, inventory_item_id BIGINT, cost DECIMAL(12,2)",
+    # Optional move-day inputs.  The three JSON columns hold lists of changes
+    # (see haulbook.plans.moveday for their fields).
+    "move_day_adjustments": (
+        "id BIGINT, move_plan_id BIGINT, created_at TIMESTAMP_NTZ, packing_service_id BIGINT, "
+        "special_handling_hours DECIMAL(10,2), pick_up_flights_of_stairs INT, "
+        "extra_pick_up_flights_of_stairs INT, drop_off_flights_of_stairs INT, "
+        "extra_drop_off_flights_of_stairs INT, item_json STRING, box_json STRING, custom_json STRING"
+    ),
+    "inventory_items": "id BIGINT, name STRING, cubic_feet DECIMAL(10,2), is_user_generated BOOLEAN",
+    "box_types": "id BIGINT, name STRING, cubic_feet DECIMAL(10,2)",
+    "box_inventories": "id BIGINT, move_plan_id BIGINT, box_type_id BIGINT, quantity INT",
+    # Optional account table: one row per user with the service they signed up through.
+    "users": "id BIGINT, created_at TIMESTAMP_NTZ, provider STRING",
 }
 
 TABLES = tuple(DDL)
