@@ -449,6 +449,19 @@ def _coverage(cands: DataFrame, t: Tables) -> DataFrame:
     )
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """Persist a frame several branches read, and fill the cache at once.
+
+    A lazily persisted frame read by branches that one action starts
+    together is computed once per branch, since none of them has filled the
+    cache yet; counting first computes it once.  A lost executor's blocks
+    are recomputed from the lineage.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def _first_failed(checks) -> Column:
     failed = None
     for stage, cond in checks:
@@ -500,9 +513,9 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
     )
     # Rounds one and two feed several branches (their failures, coverage
     # probes and the next round), so each is computed once and kept.
-    first = cands.withColumn(
-        "failed_stage", _first_failed([(2, ~is_true(licensed)), (3, _deleted(too_short))])
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    first = kept(
+        cands.withColumn("failed_stage", _first_failed([(2, ~is_true(licensed)), (3, _deleted(too_short))]))
+    )
     outcomes = [first.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS)]
     passed = first.filter(F.col("failed_stage").isNull()).drop("failed_stage", "zip_state")
 
@@ -551,9 +564,7 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         (14, F.col("has_assembly") & _deleted(F.col("disassembly_assembly") == False)),
         (15, F.col("has_wall_removal") & _deleted(F.col("wall_dismounting") == False)),
     ]
-    second = covered.withColumn("failed_stage", _first_failed(service_checks)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    second = kept(covered.withColumn("failed_stage", _first_failed(service_checks)))
     outcomes.append(second.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS))
     served = second.filter(F.col("failed_stage").isNull()).drop("failed_stage")
 
