@@ -31,6 +31,7 @@ from haulbook.operators.charts import current_charts
 from haulbook.operators.radius import radius_join
 from haulbook.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_dimension
 from haulbook.operators.stops import plan_stops
+from haulbook.plans import moveday
 from haulbook.plans.preparation import first_live_job, haul_of, resolve_coupon
 from haulbook.plans.ratecards import booked_load, net_capacity
 from haulbook.session import configured_checkpoint_dir, shared_work_dir
@@ -41,7 +42,7 @@ from haulbook.sources.tables import Tables
 REQUEST_DDL = (
     "request_id BIGINT, move_plan_id BIGINT, for_estimate BOOLEAN, mover_ids ARRAY<BIGINT>, "
     "reschedule_date DATE, reschedule_time STRING, reschedule_sit_date DATE, "
-    "reschedule_box_date DATE, clear_box_date BOOLEAN, reschedule_pc_id BIGINT"
+    "reschedule_box_date DATE, clear_box_date BOOLEAN, reschedule_pc_id BIGINT, move_day_price BOOLEAN"
 )
 
 # Eligibility stages in the order the marketplace applies them, with the
@@ -88,7 +89,9 @@ def materialize(df: DataFrame, name: str = "stage", key: str = "request_id") ->
     return spark.read.schema(df.schema).parquet(path)
 
 
-def requests_for_all_plans(plans: DataFrame, for_estimate: bool = False) -> DataFrame:
+def requests_for_all_plans(
+    plans: DataFrame, for_estimate: bool = False, move_day_price: bool = False
+) -> DataFrame:
     """One default request per plan (request_id = plan id)."""
     return plans.select(
         F.col("id").alias("request_id"),
@@ -101,6 +104,7 @@ def requests_for_all_plans(plans: DataFrame, for_estimate: bool = False) -> Data
         F.lit(None).cast("date").alias("reschedule_box_date"),
         F.lit(False).alias("clear_box_date"),
         F.lit(None).cast("bigint").alias("reschedule_pc_id"),
+        F.lit(move_day_price).alias("move_day_price"),
     )
 
 
@@ -129,22 +133,105 @@ def zip_states(addresses: DataFrame) -> DataFrame:
     return best.select(F.col("zip").alias("_zip"), F.col("b.state").alias("zip_state"))
 
 
+ITEM_FACTS = ("item_cf", "num_crating", "num_carpentry", "has_piano", "has_assembly", "has_wall_removal")
+
+
+def item_facts(items: DataFrame, prefix: str = "_") -> DataFrame:
+    """Per plan: item cubic feet, crating and carpentry counts, special-service flags."""
+    return items.groupBy("move_plan_id").agg(
+        F.sum("cubic_feet").alias(f"{prefix}item_cf"),
+        F.count_if(is_true(F.col("crating_required"))).alias(f"{prefix}num_crating"),
+        F.count_if(
+            is_true(F.col("wall_removal_required")) | is_true(F.col("assembly_required"))
+        ).alias(f"{prefix}num_carpentry"),
+        F.bool_or(is_true(F.col("requires_piano_services"))).alias(f"{prefix}has_piano"),
+        F.bool_or(is_true(F.col("assembly_required"))).alias(f"{prefix}has_assembly"),
+        F.bool_or(is_true(F.col("wall_removal_required"))).alias(f"{prefix}has_wall_removal"),
+    )
+
+
+def move_day_adjustments_for(t: Tables, requests: DataFrame) -> DataFrame:
+    """The move-day adjustment of every plan some request asks to price as on moving day."""
+    wanted = requests.filter(is_true(F.col("move_day_price"))).select("move_plan_id")
+    return moveday.adjustment_per_plan(t.move_day_adjustments).join(wanted, "move_plan_id", "left_semi")
+
+
+def _with_move_day(t: Tables, requests: DataFrame, ctx: DataFrame, options: QuoteOptions):
+    """Join moved boxes and move-day changes; return the frame and a fact chooser.
+
+    ``fact(name)`` gives a request's item, box and stair facts: after the
+    plan's move-day changes when the request asks for move-day pricing and
+    the plan has an adjustment, else as planned.  Move-day pricing also
+    takes the adjustment's packing service (NULL without one) and its
+    handling hours when above 0.
+    """
+    if t.has("box_inventories"):
+        boxes = moveday.box_volume(moveday.plan_boxes(t.box_inventories, t.box_types))
+        ctx = ctx.join(boxes.withColumnRenamed("box_cubic_feet", "_box_cf"), "move_plan_id", "left")
+    else:
+        ctx = ctx.withColumn("_box_cf", F.lit(None).cast("decimal(20,2)"))
+    wants = is_true(F.col("move_day_price"))
+    if not t.has("move_day_adjustments"):
+        plain = {
+            "move_day_items": F.lit(False),
+            "priced_follow_up_service": F.when(~wants, F.col("follow_up_service")),
+            "move_day_hours": F.lit(None).cast("decimal(10,2)"),
+        }
+        return ctx, lambda name: plain[name] if name in plain else _planned(name)
+    adj = move_day_adjustments_for(t, requests)
+    remove_all = not options.remove_only_changed_count
+    changed = item_facts(moveday.adjusted_items(t, adj, remove_all), prefix="_md_")
+    changed_boxes = moveday.box_volume(moveday.adjusted_boxes(t, adj))
+    md = (
+        adj.select(
+            "move_plan_id",
+            F.lit(True).alias("_md"),
+            F.col("packing_service_id").alias("_md_packing"),
+            F.col("special_handling_hours").alias("_md_hours"),
+            *[F.col(f"{r}_flights_of_stairs").alias(f"_md_{p}_fl") for r, p in ROLES],
+        )
+        .join(changed, "move_plan_id", "left")
+        .join(changed_boxes.withColumnRenamed("box_cubic_feet", "_md_box_cf"), "move_plan_id", "left")
+    )
+    ctx = ctx.join(md, "move_plan_id", "left")
+    use = wants & is_true(F.col("_md"))
+    special = {
+        "move_day_items": use,
+        "priced_follow_up_service": F.when(wants, F.col("_md_packing")).otherwise(F.col("follow_up_service")),
+        "move_day_hours": F.when(wants & (F.col("_md_hours") > 0), F.col("_md_hours")),
+    }
+
+    def fact(name: str) -> Column:
+        if name in special:
+            return special[name]
+        if name.endswith("_flights"):
+            p = name.removesuffix("_flights")
+            planned = F.col(f"{p}.flights_of_stairs")
+            changed = F.when(use, F.coalesce(F.col(f"_md_{p}_fl"), planned)).otherwise(planned)
+            return F.when(F.col(p).isNotNull(), changed)
+        md_value = F.col(f"_md_{name}")
+        if name in ("item_cf", "box_cf"):
+            md_value = F.coalesce(md_value, F.lit(0))
+        return F.when(use, md_value).otherwise(_planned(name))
+
+    return ctx, fact
+
+
+def _planned(name: str) -> Column:
+    if name.endswith("_flights"):
+        return F.col(f"{name.removesuffix('_flights')}.flights_of_stairs")
+    return F.col(f"_{name}")
+
+
 def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = QuoteOptions()) -> DataFrame:
     """One row per request with every per-plan fact matching and pricing use."""
     plans = t.move_plans
     stops = haul_of(plan_stops(plans, t.addresses))
     live = first_live_job(t.jobs)
     coupon = resolve_coupon(t.jobs).select("move_plan_id", "coupon_id")
-    items = t.plan_items.groupBy("move_plan_id").agg(
-        F.sum("cubic_feet").alias("_item_cf"),
-        F.count_if(is_true(F.col("crating_required"))).alias("num_crating"),
-        F.count_if(
-            is_true(F.col("wall_removal_required")) | is_true(F.col("assembly_required"))
-        ).alias("num_carpentry"),
-        F.bool_or(is_true(F.col("requires_piano_services"))).alias("has_piano"),
-        F.bool_or(is_true(F.col("assembly_required"))).alias("has_assembly"),
-        F.bool_or(is_true(F.col("wall_removal_required"))).alias("has_wall_removal"),
-    )
+    if "move_day_price" not in requests.columns:
+        requests = requests.withColumn("move_day_price", F.lit(False))
+    items = item_facts(t.plan_items)
     plan_cols = plans.select(
         F.col("id").alias("move_plan_id"),
         F.col("move_date").alias("_plan_move_date"),
@@ -168,8 +255,9 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
         .join(coupon, "move_plan_id", "left")
         .join(items, "move_plan_id", "left")
     )
+    ctx, fact = _with_move_day(t, requests, ctx, options)
     flights = F.aggregate(
-        F.array(*[F.col(f"{p}.flights_of_stairs") for _, p in ROLES]),
+        F.array(*[fact(f"{p}_flights") for _, p in ROLES]),
         F.lit(None).cast("bigint"),
         lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0)) + x),
     )
@@ -207,6 +295,10 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
         "commission",
         "initial_service",
         "follow_up_service",
+        is_true(F.col("move_day_price")).alias("move_day_price"),
+        fact("move_day_items").alias("move_day_items"),
+        fact("priced_follow_up_service").alias("priced_follow_up_service"),
+        fact("move_day_hours").alias("move_day_hours"),
         is_true(F.col("extra_pick_up_enabled")).alias("extra_pick_up_enabled"),
         is_true(F.col("extra_drop_off_enabled")).alias("extra_drop_off_enabled"),
         is_true(F.col("shared_on_twitter")).alias("shared_on_twitter"),
@@ -217,12 +309,14 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
         "edo",
         "haul",
         "states",
-        F.coalesce(F.col("_item_cf"), F.lit(Decimal(0))).cast("decimal(20,2)").alias("volume"),
-        F.coalesce(F.col("num_crating"), F.lit(0)).alias("num_crating"),
-        F.coalesce(F.col("num_carpentry"), F.lit(0)).alias("num_carpentry"),
-        is_true(F.col("has_piano")).alias("has_piano"),
-        is_true(F.col("has_assembly")).alias("has_assembly"),
-        is_true(F.col("has_wall_removal")).alias("has_wall_removal"),
+        (F.coalesce(fact("item_cf"), F.lit(Decimal(0))) + F.coalesce(fact("box_cf"), F.lit(Decimal(0))))
+        .cast("decimal(20,2)")
+        .alias("volume"),
+        F.coalesce(fact("num_crating"), F.lit(0)).alias("num_crating"),
+        F.coalesce(fact("num_carpentry"), F.lit(0)).alias("num_carpentry"),
+        is_true(fact("has_piano")).alias("has_piano"),
+        is_true(fact("has_assembly")).alias("has_assembly"),
+        is_true(fact("has_wall_removal")).alias("has_wall_removal"),
         stairs.alias("stairs"),
         coi.alias("coi_stops"),
     )

@@ -22,7 +22,7 @@ from haulbook.functions.states import is_true
 from haulbook.operators.bands import band_totals
 from haulbook.operators.ledger import fold_ledger, ledger_entries
 from haulbook.operators.sizing import broadcast_if_small
-from haulbook.plans import matching
+from haulbook.plans import matching, moveday
 from haulbook.plans.ratecards import multiplier_of, slot_rate
 from haulbook.plans.funnels import distinct_logs
 from haulbook.settings import SOCIAL_DISCOUNT, QuoteOptions
@@ -140,11 +140,28 @@ def route_miles(c: DataFrame, distances: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ card inputs
+ITEM_KEYS = ["move_plan_id", "move_day_items"]
+
+
+def priced_items(t: Tables, c: DataFrame, options: QuoteOptions = QuoteOptions()) -> DataFrame:
+    """The items candidates are priced on, keyed by plan and ``move_day_items``.
+
+    Every plan's items as planned (``move_day_items`` false), plus, for plans
+    some request prices as on moving day, the items after the day's changes.
+    """
+    plain = t.plan_items.withColumn("move_day_items", F.lit(False))
+    if not t.has("move_day_adjustments"):
+        return plain
+    adj = matching.move_day_adjustments_for(t, c.select("move_plan_id", "move_day_price"))
+    changed = moveday.adjusted_items(t, adj, not options.remove_only_changed_count)
+    return plain.unionByName(changed.withColumn("move_day_items", F.lit(True)), allowMissingColumns=True)
+
+
 def _item_handling(c: DataFrame, items: DataFrame, charges: DataFrame) -> DataFrame:
-    per_item = items.groupBy("move_plan_id", "inventory_item_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_item = items.groupBy(*ITEM_KEYS, "inventory_item_id").agg(F.count(F.lit(1)).alias("_n"))
     cost = (
-        c.select(*KEYS, "move_plan_id")
-        .join(per_item, "move_plan_id")
+        c.select(*KEYS, *ITEM_KEYS)
+        .join(per_item, ITEM_KEYS)
         .join(
             broadcast_if_small(charges.select("price_chart_id", "inventory_item_id", "cost")),
             ["price_chart_id", "inventory_item_id"],
@@ -154,10 +171,10 @@ def _item_handling(c: DataFrame, items: DataFrame, charges: DataFrame) -> DataFr
 
 
 def _crating(c: DataFrame, items: DataFrame) -> DataFrame:
-    crated = items.filter(is_true(F.col("crating_required"))).select("move_plan_id", "cubic_feet")
+    crated = items.filter(is_true(F.col("crating_required"))).select(*ITEM_KEYS, "cubic_feet")
     joined = c.select(
-        *KEYS, "move_plan_id", "cents_per_cubic_foot_of_crating", "minimum_cents_per_item_crated"
-    ).join(crated, "move_plan_id")
+        *KEYS, *ITEM_KEYS, "cents_per_cubic_foot_of_crating", "minimum_cents_per_item_crated"
+    ).join(crated, ITEM_KEYS)
     each = F.greatest(
         F.col("cubic_feet") * _cents("cents_per_cubic_foot_of_crating"),
         _cents("minimum_cents_per_item_crated"),
@@ -217,10 +234,11 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     """Itemised quote per eligible candidate, with discounts, adjustments, shares and rank."""
     c = eligible
     c = c.join(route_miles(c, t.route_distances), KEYS, "left")
-    c = c.join(_crating(c, t.plan_items), KEYS, "left")
+    items = priced_items(t, c, options)
+    c = c.join(_crating(c, items), KEYS, "left")
     # Optional card inputs: an absent table contributes nothing, so its join is skipped.
     if t.has("item_handling_charges"):
-        c = c.join(_item_handling(c, t.plan_items, t.item_handling_charges), KEYS, "left")
+        c = c.join(_item_handling(c, items, t.item_handling_charges), KEYS, "left")
     else:
         c = c.withColumn("item_handling", F.lit(None).cast("decimal(20,2)"))
     if t.has("volume_tiers"):
@@ -261,9 +279,11 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     travel = _money(
         (_cents("cents_per_truck") * k + F.col("route_miles") * mile_rate + long_part + stops) * r + toll
     )
-    hours = F.greatest(F.col("special_handling_hours"), F.col("job_hours"))
+    # Move-day hours above 0 replace the booked job's and are always charged.
+    day_hours = F.col("move_day_hours")
+    hours = F.greatest(F.col("special_handling_hours"), F.coalesce(day_hours, F.col("job_hours")))
     carpentry = F.when(
-        (F.col("num_carpentry") > 0) | (F.col("job_hours") > 0),
+        day_hours.isNotNull() | (F.col("num_carpentry") > 0) | (F.col("job_hours") > 0),
         F.coalesce(_cents("minimum_carpentry_cost_per_hour_in_cents") * hours, _zero()),
     ).otherwise(_zero())
     crating = F.when(F.col("num_crating") > 0, F.coalesce(F.col("crating_cost"), _zero())).otherwise(_zero())
@@ -277,7 +297,8 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
         .otherwise(_d("1.50"))
     )
     storage = F.when(no_do_state | sit, _money(m * _cents("storage_fee") * v)).otherwise(_zero())
-    f, i = F.col("follow_up_service"), F.col("initial_service")
+    # Eligibility used the plan's follow-up service; move-day pricing charges the day's.
+    f, i = F.col("priced_follow_up_service"), F.col("initial_service")
     flat = F.when(f.isin(1, 2) | i.isin(1, 2), F.col("packing_flat_fee")).otherwise(_zero())
     # Boxes are not part of the inventory tables, so per-box packing is nil.
     packing = _money((_zero() + _zero() + flat) * r)

@@ -167,3 +167,32 @@ def test_slot_capacity_counts_booked_jobs(spark):
     estimate = matching.requests_for_all_plans(t.move_plans, for_estimate=True).filter(F.col("request_id") == 1)
     eligible, _ = matching.staged_candidates(t, matching.request_context(t, estimate))
     assert eligible.count() == 1
+
+
+def test_move_day_pricing_uses_the_changes_of_the_day(spark):
+    """The same plan quoted as planned (request 1) and as on moving day (request 2) in one run."""
+    import json
+
+    # Made up for the test: the crew finds two more sofas, a bike, no mirror, and
+    # no stairs at the pick-up, works three hours and does no packing.
+    adjustment = dict(
+        id=81, move_plan_id=1, pick_up_flights_of_stairs=0, special_handling_hours=D("3.00"),
+        item_json=json.dumps([{"item_id": 101, "amount_changed": 2, "group_id": 1, "room_id": 1},
+                              {"item_id": 103, "amount_changed": -1, "group_id": 1, "room_id": 1}]),
+        custom_json=json.dumps([{"id": None, "name": "Bike", "cubic_feet": 10, "amount_changed": 1}]),
+    )
+    t = tables(spark, **worked_quote_rows(move_day_adjustments=[adjustment]))
+    planned = matching.requests_for_all_plans(t.move_plans)
+    on_the_day = matching.requests_for_all_plans(t.move_plans, move_day_price=True).withColumn(
+        "request_id", F.lit(2).cast("bigint")
+    )
+    _, _, quotes = pricing.quote_movers(t, planned.unionByName(on_the_day))
+    q = {r.request_id: r for r in quotes.collect()}
+    assert q[1].moving_cost == D("588.50") and q[1].packing_cost == D("33.00")
+    assert q[1].special_handling_cost == D("192.50")
+    # 250 + 2 x 250 + 30 + 10 cubic feet; no stairs billed; three sofas at 25 each; x 1.10
+    assert q[2].moving_cost == D("1386.00")
+    # No crated item left; carpentry max(2, 3) h x 50, x 1.10
+    assert q[2].special_handling_cost == D("165.00")
+    assert q[2].packing_cost == D("0.00")
+    assert q[2].minimum_volume_cost == D("0.00")
