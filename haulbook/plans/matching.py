@@ -331,6 +331,40 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
     )
 
 
+# Rate-card prices only pricing reads.  Candidates leave them behind (every
+# candidate row carries its card's columns through the eligibility rounds)
+# and pricing joins them back by card id for the survivors.  The card's
+# cubic-foot rate stays, as local coverage takes it as its delivery rate.
+RATE_COLUMNS = (
+    "cents_per_cubic_foot_per_flight_of_stairs",
+    "cents_per_truck",
+    "cents_per_mile",
+    "cents_per_cubic_foot_of_crating",
+    "minimum_cents_per_item_crated",
+    "minimum_carpentry_cost_per_hour_in_cents",
+    "coi_charge_cents",
+    "extra_stop_value",
+    "storage_fee",
+    "interstate_toll",
+    "packing_flat_fee",
+    "special_handling_hours",
+    "minimum_local_cubic_feet",
+    "minimum_long_distance_cubic_feet",
+    "box_delivery_fee_monday",
+    "box_delivery_fee_tuesday",
+    "box_delivery_fee_wednesday",
+    "box_delivery_fee_thursday",
+    "box_delivery_fee_friday",
+    "box_delivery_fee_saturday",
+    "box_delivery_fee_sunday",
+)
+
+
+def card_rates(t: Tables) -> DataFrame:
+    """The price columns of every card version, keyed by ``price_chart_id``."""
+    return t.price_charts.select(F.col("id").alias("price_chart_id"), *RATE_COLUMNS)
+
+
 def _chart_sites(t: Tables, whitelist=()) -> DataFrame:
     """Every chart version with its mover's visibility, name and consult flags."""
     movers = t.movers.select(
@@ -343,7 +377,7 @@ def _chart_sites(t: Tables, whitelist=()) -> DataFrame:
         is_true(F.col("local_consult_only")).alias("local_consult_only"),
         is_true(F.col("interstate_consult_only")).alias("interstate_consult_only"),
     )
-    charts = t.price_charts.withColumnRenamed("id", "price_chart_id").drop("created_at")
+    charts = t.price_charts.withColumnRenamed("id", "price_chart_id").drop("created_at", *RATE_COLUMNS)
     return charts.join(movers, "mover_id")
 
 

@@ -21,7 +21,7 @@ from haulbook.functions.money import dollars_from_cents
 from haulbook.functions.states import is_true
 from haulbook.operators.bands import band_totals
 from haulbook.operators.ledger import fold_ledger, ledger_entries
-from haulbook.operators.sizing import broadcast_if_small
+from haulbook.operators.sizing import broadcast_dimension, broadcast_if_small
 from haulbook.plans import matching, moveday
 from haulbook.plans.ratecards import multiplier_of, slot_rate
 from haulbook.plans.funnels import distinct_logs
@@ -232,7 +232,7 @@ def _ledgers(adjustments: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ quote
 def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOptions()) -> DataFrame:
     """Itemised quote per eligible candidate, with discounts, adjustments, shares and rank."""
-    c = eligible
+    c = eligible.join(broadcast_dimension(matching.card_rates(t), t, "price_charts"), "price_chart_id")
     c = c.join(route_miles(c, t.route_distances), KEYS, "left")
     items = priced_items(t, c, options)
     c = c.join(_crating(c, items), KEYS, "left")
