@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +28,12 @@ from haulbook.functions.states import is_true
 from haulbook.operators.calendar import calendar_terms
 from haulbook.operators.charts import current_charts
 from haulbook.operators.radius import radius_join
+from haulbook.operators.reuse import kept, materialize
 from haulbook.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_dimension
 from haulbook.operators.stops import plan_stops
 from haulbook.plans import moveday
 from haulbook.plans.preparation import first_live_job, haul_of, resolve_coupon
 from haulbook.plans.ratecards import booked_load, net_capacity
-from haulbook.session import configured_checkpoint_dir, shared_work_dir
 from haulbook.settings import MILES_PER_METRE, METRES_PER_MILE, MINIMUM_DISTANCE_STATES, ROLES
 from haulbook.settings import STATE_EXTRA_DROP_OFF_FLOOR, QuoteOptions
 from haulbook.sources.tables import Tables
@@ -69,26 +68,6 @@ STAGES = (
 STAGE_NAMES = dict(STAGES)
 
 
-def materialize(df: DataFrame, name: str = "stage", key: str = "request_id") -> DataFrame:
-    """Cut the lineage of a frame reused by several branches.
-
-    The frame is hash-partitioned on ``key`` into twice the cluster's
-    parallelism, written once as a Parquet table in a fresh folder under the
-    session's shared checkpoint folder and read back: later branches (and
-    retries after a lost executor) start from the table rather than
-    recomputing the joins before it, and every later stage starts from
-    evenly sized files, whatever the size of the frame.  Without a checkpoint
-    folder the frame is returned as it is.
-    """
-    spark = df.sparkSession
-    if not configured_checkpoint_dir(spark):
-        return df
-    path = shared_work_dir(spark, name)
-    parts = 2 * spark.sparkContext.defaultParallelism
-    df.repartition(parts, key).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def requests_for_all_plans(
     plans: DataFrame, for_estimate: bool = False, move_day_price: bool = False
 ) -> DataFrame:
@@ -153,7 +132,9 @@ def item_facts(items: DataFrame, prefix: str = "_") -> DataFrame:
 def move_day_adjustments_for(t: Tables, requests: DataFrame) -> DataFrame:
     """The move-day adjustment of every plan some request asks to price as on moving day."""
     wanted = requests.filter(is_true(F.col("move_day_price"))).select("move_plan_id")
-    return moveday.adjustment_per_plan(t.move_day_adjustments).join(wanted, "move_plan_id", "left_semi")
+    adj = moveday.adjustment_per_plan(t.move_day_adjustments).join(wanted, "move_plan_id", "left_semi")
+    # Items, boxes and stairs all read the adjustments: they are written once.
+    return materialize(adj, "move_day_adjustments", key="move_plan_id")
 
 
 def _with_move_day(t: Tables, requests: DataFrame, ctx: DataFrame, options: QuoteOptions):
@@ -577,19 +558,6 @@ def _coverage(cands: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """Persist a frame several branches read, and fill the cache at once.
-
-    A lazily persisted frame read by branches that one action starts
-    together is computed once per branch, since none of them has filled the
-    cache yet; counting first computes it once.  A lost executor's blocks
-    are recomputed from the lineage.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
 def _first_failed(checks) -> Column:
     failed = None
     for stage, cond in checks:
