@@ -196,3 +196,21 @@ def test_move_day_pricing_uses_the_changes_of_the_day(spark):
     assert q[2].special_handling_cost == D("165.00")
     assert q[2].packing_cost == D("0.00")
     assert q[2].minimum_volume_cost == D("0.00")
+
+
+@pytest.mark.parametrize("only_count, moving", [(False, D("93.50")), (True, D("588.50"))])
+def test_move_day_removal_takes_every_match_unless_told_otherwise(spark, only_count, moving):
+    """One sofa added and one removed: the marketplace's rule removes both, the option one."""
+    import json
+
+    from haulbook.settings import QuoteOptions
+
+    # Made up for the test.
+    adjustment = dict(id=82, move_plan_id=1, item_json=json.dumps(
+        [{"item_id": 101, "amount_changed": 1, "group_id": 1, "room_id": 1},
+         {"item_id": 101, "amount_changed": -1, "group_id": 1, "room_id": 1}]))
+    t = tables(spark, **worked_quote_rows(move_day_adjustments=[adjustment]))
+    requests = matching.requests_for_all_plans(t.move_plans, move_day_price=True)
+    _, _, quotes = pricing.quote_movers(t, requests, QuoteOptions(remove_only_changed_count=only_count))
+    # Without sofas: (50 x 1.50 + 50 x 0.10 x 2 flights) x 1.10; with one: as planned.
+    assert quotes.first().moving_cost == moving
