@@ -772,6 +772,21 @@ def rejection_reasons(t: Tables, ctx: DataFrame, outcome: DataFrame, whitelist=(
     )
 
 
+def rejection_summary(ctx: DataFrame, rejections: DataFrame) -> DataFrame:
+    """Unserved plans per origin (pick-up) state and rejection reason, largest first.
+
+    Shows where supply is missing and which rule the last candidates failed.
+    The origin state is the pick-up's as stored, as in the supply report.
+    """
+    origin = ctx.select("request_id", F.col("pu.state").alias("origin_state"))
+    return (
+        rejections.join(origin, "request_id")
+        .groupBy("origin_state", "stage", "reason")
+        .agg(F.count_distinct("move_plan_id").alias("plans"))
+        .orderBy(F.desc("plans"), F.asc_nulls_last("origin_state"), "stage", "reason")
+    )
+
+
 def run_eligible_movers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)), "quote_requests")
@@ -784,3 +799,10 @@ def run_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)), "quote_requests")
     _, outcome = staged_candidates(t, ctx)
     return rejection_reasons(t, ctx, outcome)
+
+
+def run_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    ctx = materialize(request_context(t, requests_for_all_plans(t.move_plans)), "quote_requests")
+    _, outcome = staged_candidates(t, ctx)
+    return rejection_summary(ctx, rejection_reasons(t, ctx, outcome))
