@@ -67,15 +67,19 @@ def chunks(texts: Iterable[str | None], limit: int = CHUNK_BYTES) -> Iterator[tu
 class Words:
     """The words of some texts: where each starts and ends, and which text it is in.
 
-    `bounds[i]` to `bounds[i + 1]` are the numbers of text i's words.
+    `bounds[i]` to `bounds[i + 1]` are the numbers of text i's words.  With
+    `letters`, every ASCII character other than a letter parts words as well.
     """
 
-    def __init__(self, texts: list[bytes], lower: bool = False):
+    def __init__(self, texts: list[bytes], lower: bool = False, letters: bool = False):
         self.data = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
         if lower:
             upper = (self.data >= 65) & (self.data <= 90)
             self.data = self.data + upper.astype(np.uint8) * np.uint8(32)
         blank = (self.data == SPACE) | ((self.data >= 9) & (self.data <= 13))
+        if letters:
+            blank = self.data < 128
+            blank &= ((self.data | 32) < 97) | ((self.data | 32) > 122)
         inside = np.concatenate(([False], ~blank, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
@@ -83,12 +87,13 @@ class Words:
         self.text_starts = np.concatenate(([0], np.cumsum(lengths)))
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
-    def hashes(self) -> np.ndarray:
-        """One 64-bit hash per word."""
+    def hashes(self, prefix: int | None = None) -> np.ndarray:
+        """One 64-bit hash per word, or per word's first `prefix` bytes."""
         terms = (self.data.astype(np.uint64) + np.uint64(1)) * powers(BYTE_BASE, len(self.data))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
         shift = powers(inverse(BYTE_BASE), len(self.data) + 1)
-        return mix((sums[self.ends] - sums[self.starts]) * shift[self.starts])
+        ends = self.ends if prefix is None else np.minimum(self.ends, self.starts + prefix)
+        return mix((sums[ends] - sums[self.starts]) * shift[self.starts])
 
     def joined(self, keep: np.ndarray) -> list[str]:
         """Each text's chosen words, joined by one space."""
