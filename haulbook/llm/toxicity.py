@@ -21,12 +21,13 @@ from haulbook.llm.words import Words, chunks
 
 # Labelled texts of each class that a model is fitted on at most.
 TRAINING_TEXTS = 3000
-FEATURE_BITS = 18
+FEATURE_BITS = 20
 PREFIXES = (None, 4, 5)
 EPOCHS = 60
 # A sentence of unknown words is toxic with the probability of this logit.
 START = -7.0
 FOLDS = 5
+LEAST_TEXTS = 3
 
 
 @dataclass
@@ -66,22 +67,33 @@ def noisy_or(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(texts, np.logaddexp(0, z), minlength=count)
 
 
-def fit(found: Sentences, toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, decay: float = 0.02) -> np.ndarray:
-    """Feature weights that make the noisy-or of each text's sentences match its label."""
+def fit(found: Sentences, toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, sparsity: float = 0.5) -> np.ndarray:
+    """Feature weights that make the noisy-or of each text's sentences match its label.
+
+    Features of fewer than LEAST_TEXTS texts keep the weight 0, and so does
+    every feature whose gradient stays below `sparsity`.
+    """
     weights = np.zeros(1 << FEATURE_BITS)
     if not toxic.any() or toxic.all():
         return weights
-    squares = np.full(len(weights), 1e-2)
-    width = np.diff(np.append(found.starts, len(found.features)))
-    flat = found.features.ravel()
+    count = len(found.starts)
+    words = np.diff(np.append(found.starts, len(found.features))) * len(PREFIXES)
+    sentence, flat = np.repeat(np.arange(count), words), found.features.ravel()
+    texts_of = np.unique(found.texts[sentence].astype(np.int64) << FEATURE_BITS | flat) & ((1 << FEATURE_BITS) - 1)
+    common = np.bincount(texts_of, minlength=len(weights)) >= LEAST_TEXTS
+    used = np.flatnonzero(common)
+    sentence, flat = sentence[common[flat]], np.searchsorted(used, flat[common[flat]])
+    own, squares = np.zeros(len(used)), np.full(len(used), 1e-2)
     for _ in range(epochs):
-        z = logits(found, weights)
+        z = np.bincount(sentence, own[flat], minlength=count) + START
         none = noisy_or(z, found.texts, len(toxic))
         pull = np.where(toxic, -1 / np.maximum(np.expm1(none), 1e-9), 1.0)
-        slope = np.repeat(pull[found.texts] / (1 + np.exp(-z)), width)
-        slope = np.bincount(flat, np.repeat(slope, len(PREFIXES)), minlength=len(weights)) + decay * weights
+        slope = np.bincount(flat, (pull[found.texts] / (1 + np.exp(-z)))[sentence], minlength=len(used))
         squares += slope * slope
-        weights -= rate * slope / np.sqrt(squares)
+        step = rate / np.sqrt(squares)
+        own -= step * slope
+        own = np.sign(own) * np.maximum(0, np.abs(own) - step * sparsity)
+    weights[used] = own
     return weights
 
 
