@@ -35,7 +35,7 @@ BLANK = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = rf" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Remembered words, and token pairs.  Of words, those used since the memo last filled up stay.
-MEMO_SIZE = 700_000
+MEMO_SIZE = 250_000
 # Longer pieces are rare and large, so they are not remembered.
 MEMO_PIECE = 64
 

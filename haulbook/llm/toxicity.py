@@ -25,17 +25,19 @@ FEATURE_BITS = 20
 PREFIXES = (None, 4, 5)
 EPOCHS = 60
 # A sentence of unknown words is toxic with the probability of this logit.
-START = -7.0
+START = -9.0
 FOLDS = 5
 LEAST_TEXTS = 3
+# Features handled at once while fitting.
+SLICE = 1 << 20
 
 
 @dataclass
 class Sentences:
     """Hashed features of the sentences of some texts."""
 
-    features: np.ndarray  # one row per word
-    starts: np.ndarray  # each sentence's first word
+    features: np.ndarray  # each sentence's distinct features, sentence by sentence
+    starts: np.ndarray  # each sentence's first feature
     texts: np.ndarray  # each sentence's text
     spans: np.ndarray  # first and last byte of each sentence's words within its text
 
@@ -52,14 +54,18 @@ def sentences(data: list[bytes]) -> Sentences:
     last = np.append(starts[1:], len(text))[: len(starts)] - 1
     spans = np.stack([words.starts[starts], words.ends[last]], axis=1) - words.text_starts[text[starts]][:, None]
     shift = np.uint64(64 - FEATURE_BITS)
-    hashes = [((words.hashes(p) * np.uint64(2 * i + 1)) >> shift).astype(np.int32) for i, p in enumerate(PREFIXES)]
-    return Sentences(np.stack(hashes, axis=1), starts, text[starts], spans)
+    hashes = [(words.hashes(p) * np.uint64(2 * i + 1)) >> shift for i, p in enumerate(PREFIXES)]
+    # A word that is said again and again counts once.
+    sentence = (np.cumsum(first) - 1).astype(np.uint64) << np.uint64(FEATURE_BITS)
+    distinct = np.unique(np.concatenate([sentence | h for h in hashes]))
+    held = np.searchsorted(distinct, np.arange(len(starts), dtype=np.uint64) << np.uint64(FEATURE_BITS))
+    return Sentences((distinct & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32), held, text[starts], spans)
 
 
 def logits(found: Sentences, weights: np.ndarray) -> np.ndarray:
     if not len(found.starts):
         return np.zeros(0)
-    return np.add.reduceat(weights[found.features].sum(axis=1), found.starts) + START
+    return np.add.reduceat(weights[found.features], found.starts) + START
 
 
 def noisy_or(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
@@ -67,28 +73,41 @@ def noisy_or(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(texts, np.logaddexp(0, z), minlength=count)
 
 
-def fit(found: Sentences, toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, sparsity: float = 0.5) -> np.ndarray:
+def fit(
+    texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, sparsity: float = 0.5
+) -> np.ndarray:
     """Feature weights that make the noisy-or of each text's sentences match its label.
 
-    Features of fewer than LEAST_TEXTS texts keep the weight 0, and so does
-    every feature whose gradient stays below `sparsity`.
+    `texts` has each text's features and where those of each sentence start.  Features of fewer than LEAST_TEXTS texts keep the weight 0,
+    and so does every feature whose gradient stays below `sparsity`.
     """
     weights = np.zeros(1 << FEATURE_BITS)
     if not toxic.any() or toxic.all():
         return weights
-    count = len(found.starts)
-    words = np.diff(np.append(found.starts, len(found.features))) * len(PREFIXES)
-    sentence, flat = np.repeat(np.arange(count), words), found.features.ravel()
-    texts_of = np.unique(found.texts[sentence].astype(np.int64) << FEATURE_BITS | flat) & ((1 << FEATURE_BITS) - 1)
-    common = np.bincount(texts_of, minlength=len(weights)) >= LEAST_TEXTS
-    used = np.flatnonzero(common)
-    sentence, flat = sentence[common[flat]], np.searchsorted(used, flat[common[flat]])
+    holders = np.zeros(len(weights), np.int32)
+    for features, _ in texts:
+        holders[np.unique(features)] += 1
+    used = np.flatnonzero(holders >= LEAST_TEXTS)
+    number = np.full(len(weights), -1, np.int32)
+    number[used] = np.arange(len(used))
+    # Parallel arrays: the features in use and the sentence each stands in.
+    flat, sentence, count = [], [], 0
+    for features, starts in texts:
+        own = number[features]
+        place = np.repeat(np.arange(count, count + len(starts), dtype=np.int32), np.diff(np.append(starts, len(own))))
+        flat.append(own[own >= 0])
+        sentence.append(place[own >= 0])
+        count += len(starts)
+    flat, sentence = np.concatenate(flat), np.concatenate(sentence)
+    text = np.repeat(np.arange(len(texts)), [len(starts) for _, starts in texts])
+    parts = [slice(i, i + SLICE) for i in range(0, len(flat), SLICE)]
+    total = lambda keys, values, at, size: sum(np.bincount(keys[p], values[at[p]], minlength=size) for p in parts)
     own, squares = np.zeros(len(used)), np.full(len(used), 1e-2)
-    for _ in range(epochs):
-        z = np.bincount(sentence, own[flat], minlength=count) + START
-        none = noisy_or(z, found.texts, len(toxic))
+    for _ in range(epochs if parts else 0):
+        z = total(sentence, own, flat, count) + START
+        none = noisy_or(z, text, len(toxic))
         pull = np.where(toxic, -1 / np.maximum(np.expm1(none), 1e-9), 1.0)
-        slope = np.bincount(flat, (pull[found.texts] / (1 + np.exp(-z)))[sentence], minlength=len(used))
+        slope = total(flat, pull[text] / (1 + np.exp(-z)), sentence, len(used))
         squares += slope * slope
         step = rate / np.sqrt(squares)
         own -= step * slope
@@ -120,9 +139,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_TEXTS) -
             ids, toxic = batch["doc_id"].to_pylist(), batch["toxic"].to_pylist()
             for first, data in chunks(batch["text"].to_pylist()):
                 found = sentences(data)
-                words = np.searchsorted(found.texts, np.arange(len(data) + 1))
+                bounds = np.searchsorted(found.texts, np.arange(len(data) + 1))
                 edges = np.append(found.starts, len(found.features))
-                parts = [(edges[a], edges[b], found.starts[a:b]) for a, b in zip(words, words[1:], strict=False)]
+                parts = [(edges[a], edges[b], found.starts[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first : first + len(data)], pa.int64()),
                      pa.array(toxic[first : first + len(data)], pa.int32()),
@@ -137,17 +156,11 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_TEXTS) -
         .mapInArrow(describe, "doc_id long, toxic int, features binary, starts binary")
         .toArrow().sort_by("doc_id")
     )
-    features = [np.frombuffer(x.as_py(), np.int32).reshape(-1, len(PREFIXES)) for x in rows["features"]]
-    starts = [np.frombuffer(x.as_py(), "<i4") for x in rows["starts"]]
-    if not features:
-        return np.zeros(1 << FEATURE_BITS)
-    shift = np.concatenate(([0], np.cumsum([len(f) for f in features])[:-1]))
-    texts = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
-    found = Sentences(
-        np.concatenate(features), np.concatenate([s + n for s, n in zip(starts, shift, strict=True)]).astype(np.int64),
-        texts, np.zeros((0, 2), np.int64),
-    )
-    return fit(found, rows["toxic"].to_numpy().astype(bool))
+    texts = [
+        (np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.int32))
+        for f, s in zip(rows["features"], rows["starts"], strict=True)
+    ]
+    return fit(texts, rows["toxic"].to_numpy().astype(bool))
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -20,7 +20,7 @@ np.seterr(over="ignore")
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
 # Bytes of text handled at once; a longer text is handled alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 700_000
 SPACE = 0x20
 
 
