@@ -4,7 +4,8 @@
 no partition (which would pull every row into one task): rows are range
 partitioned on the order, numbered within each partition, and shifted by the
 sizes of the partitions before them.  Only one row per partition reaches the
-small offset table.
+small offset table.  The numbered partitions are written once, since a second
+evaluation could draw other partition bounds.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulbook.session import shared_work_dir
+
 
 def global_row_number(
     df: DataFrame, order: Sequence[Column], name: str = "rank_no", partitions: int | None = None
@@ -25,6 +28,9 @@ def global_row_number(
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
+    path = shared_work_dir(spark, "row-numbers")
+    local.write.parquet(path)
+    local = spark.read.schema(local.schema).parquet(path)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

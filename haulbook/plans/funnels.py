@@ -143,7 +143,7 @@ def supply_conversion(
     )
     n = F.col("n")
     aggs = [
-        F.round(F.avg(n.cast("decimal(20,0)")), 2).cast("decimal(38,2)").alias("num_movers"),
+        mean_round2(n.cast("decimal(20,0)")).alias("num_movers"),
         F.count(F.lit(1)).alias("num_plans"),
         (
             F.round(

@@ -107,7 +107,7 @@ def zip_states(addresses: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     best = counted.groupBy("zip").agg(
-        F.max(F.struct(F.col("n"), -F.ascii("state"), F.col("state"))).alias("b")
+        F.min(F.struct(-F.col("n"), F.col("state"))).alias("b")
     )
     return best.select(F.col("zip").alias("_zip"), F.col("b.state").alias("zip_state"))
 
@@ -546,10 +546,10 @@ def _coverage(cands: DataFrame, t: Tables) -> DataFrame:
         pick(F.lit(None).cast("decimal(12,2)"), "extra_fee").alias("extra_fee"),
         pick(F.col("drop_off_mileage"), "range").alias("location_range"),
         pick(F.lit(None).cast("boolean"), "partial").alias("partially_active"),
-        F.when(local, F.col("pu.latitude")).when(full.isNull() & city.isNotNull(), city["lat"]).alias(
+        F.when(local, F.col("latitude")).when(full.isNull() & city.isNotNull(), city["lat"]).alias(
             "location_latitude"
         ),
-        F.when(local, F.col("pu.longitude")).when(full.isNull() & city.isNotNull(), city["lon"]).alias(
+        F.when(local, F.col("longitude")).when(full.isNull() & city.isNotNull(), city["lon"]).alias(
             "location_longitude"
         ),
         F.when(local, great_circle_miles(F.col("latitude"), F.col("longitude"), F.col("do.latitude"), F.col("do.longitude")))

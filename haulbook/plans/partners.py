@@ -39,7 +39,7 @@ def partner_extract(t: Tables, source: str = PARTNER_SOURCE) -> DataFrame:
     )
     logs = distinct_logs(t.estimate_logs)
     quotes = logs.groupBy("move_plan_id").agg(
-        F.count(F.lit(1)).alias("movers_quoted"), F.min("last_estimate_price").alias("lowest_price")
+        F.count_distinct("mover_id").alias("movers_quoted"), F.min("last_estimate_price").alias("lowest_price")
     )
     last_price = logs.groupBy("move_plan_id", "mover_id").agg(
         F.max_by("last_estimate_price", "id").alias("booked_price")

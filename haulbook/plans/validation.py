@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.geo import great_circle_miles
 from haulbook.functions.states import is_true
-from haulbook.operators.charts import current_charts
-from haulbook.operators.radius import radius_join
 from haulbook.operators.sizing import broadcast_dimension
 from haulbook.operators.stops import plan_stops
 from haulbook.plans.matching import zip_states
@@ -42,20 +40,16 @@ EXTRA_DROPOFF_UNSUPPORTED = "extra_dropoff_unsupported"
 ROLE_PREFIXES = ("pu", "epu", "do", "edo")
 
 
-def checks_from_plans(plans: DataFrame, addresses: DataFrame, charts: DataFrame, reach: float = 2.0) -> DataFrame:
-    """Checks for every plan's stops against current cards within ``reach`` x range of the pick-up."""
+def checks_from_jobs(plans: DataFrame, addresses: DataFrame, jobs: DataFrame) -> DataFrame:
+    """One check for every plan and rate card that were booked together, whatever the card's version or reach."""
     stops = plan_stops(plans, addresses).select(
         F.col("move_plan_id").alias("check_id"),
         *[F.col(f"{p}.{f}").alias(f"{p}_{f}") for p in ROLE_PREFIXES for f in ("state", "latitude", "longitude")],
     )
-    cards = current_charts(charts).select(
-        F.col("id").alias("price_chart_id"),
-        F.col("latitude").alias("_site_lat"),
-        F.col("longitude").alias("_site_lon"),
-        (F.col("range") * F.lit(reach)).alias("_reach"),
-    )
-    pairs = radius_join(stops, cards, "pu_latitude", "pu_longitude", "_site_lat", "_site_lon", "_reach")
-    return pairs.drop("_site_lat", "_site_lon", "_reach", "miles")
+    booked = jobs.filter(F.col("price_chart_id").isNotNull()).select(
+        F.col("move_plan_id").alias("check_id"), "price_chart_id"
+    ).distinct()
+    return stops.join(booked, "check_id")
 
 
 def _pt(prefix: str) -> tuple[Column, Column]:
@@ -176,5 +170,6 @@ def _coverage_left(ctx: DataFrame, t: Tables) -> DataFrame:
 
 
 def run_validate_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Check the route of every plan against each rate card it was booked with."""
     t = Tables(spark, root)
-    return validate_routes(t, checks_from_plans(t.move_plans, t.addresses, t.price_charts))
+    return validate_routes(t, checks_from_jobs(t.move_plans, t.addresses, t.jobs))

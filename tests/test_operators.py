@@ -58,6 +58,14 @@ def test_global_row_number_is_a_total_order_across_partitions(spark):
     assert by_rank == expected
 
 
+def test_global_row_number_holds_when_only_some_columns_are_read(spark):
+    rows = spark.range(120_000).select(
+        F.sha2(F.col("id").cast("string").cast("binary"), 256).alias("name"), F.repeat(F.lit("x"), 40).alias("payload")
+    )
+    ranked = global_row_number(rows, [F.col("name").asc()], partitions=7).select("name", "rank_no").toPandas()
+    assert (ranked.sort_values("name")["rank_no"].to_numpy() == range(1, 120_001)).all()
+
+
 def test_calendar_dated_value_wins_column_by_column(spark):
     cal = frame(spark, "daily_adjustments", [
         dict(id=1, price_chart_id=10, weekday=2, balancing_rate_primary=D("5.00"), balancing_rate_secondary=D("7.00"), capacity_primary=3),
