@@ -89,7 +89,9 @@ def draw_limits(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epoc
     last_share.  Documents with a smaller key than last_key are drawn whole,
     those with that key to the share last_share.
     """
-    targets = source_targets(sized, weights, max_epochs)
+    # Written tables have a known size, so Spark copies these few rows to every
+    # task instead of sending a large source's documents to one.
+    targets = staged(source_targets(sized, weights, max_epochs), "mix-targets")
     epochs = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     targets = targets.withColumn("epochs", epochs).withColumn(
         "rest", F.round(F.col("target")) - F.col("epochs") * F.col("source_size")
@@ -126,11 +128,12 @@ def draw_limits(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epoc
             ((F.col("rest") - F.col("before")) / F.col("words")).alias("last_share"),
         )
     )
-    return (
+    limits = (
         targets.alias("limit")
         .join(last.alias("last"), F.col("limit.source").eqNullSafe(F.col("last.source")), "left")
         .select("limit.source", "source_size", "target", "epochs", "last_key", "last_share")
     )
+    return staged(limits, "mix-limits")
 
 
 def drawn_share() -> Column:
