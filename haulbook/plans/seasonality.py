@@ -105,7 +105,7 @@ def regional_calendar(
     return demand_calendar(history, as_of, years)
 
 
-def _calendar_sql(history: str, years: int) -> str:
+def _calendar_sql(history: str, years: int, as_of: dt.date = AS_OF) -> str:
     return f"""
 WITH h AS ({history}),
 bd AS (SELECT month(d) AS m, day(d) AS dm, count(*) AS c FROM h GROUP BY 1, 2),
@@ -114,8 +114,8 @@ bw AS (SELECT dayofweek(d) AS w, count(*) AS c FROM h GROUP BY 1),
 bwr AS (SELECT w, c / avg(c) OVER () AS by_dow FROM bw),
 bm AS (SELECT month(d) AS m, count(*) AS c FROM h GROUP BY 1),
 bmr AS (SELECT m, c / avg(c) OVER () AS by_month FROM bm),
-s AS (SELECT CAST(x AS DATE) AS day FROM range(TIMESTAMP '{AS_OF.isoformat()}',
-        CAST(DATE '{AS_OF.isoformat()}' + INTERVAL {years} YEAR AS TIMESTAMP), INTERVAL 1 DAY) t(x))
+s AS (SELECT CAST(x AS DATE) AS day FROM range(TIMESTAMP '{as_of.isoformat()}',
+        CAST(DATE '{as_of.isoformat()}' + INTERVAL {years} YEAR AS TIMESTAMP), INTERVAL 1 DAY) t(x))
 SELECT s.day, by_day, by_dow, by_month, (by_day + by_dow + by_month) / 3 AS net_multiplier,
        CAST(dayofweek(s.day) AS INTEGER) AS weekday, CAST(day(s.day) AS INTEGER) AS day_of_month,
        CAST(month(s.day) AS INTEGER) AS month
@@ -165,6 +165,37 @@ SELECT slot, (c / avg(c) OVER () - 1) * 100 AS by_time FROM g
 """
 
 
+def backtest(plans: DataFrame, jobs: DataFrame, year: int = 2020) -> DataFrame:
+    """Booked moves per day of a year against those that earlier years let expect.
+
+    The multipliers come from moves before the year alone.  They are scaled to
+    the year's total, so the test is of its shape and not of growth.
+    """
+    history, start = move_history(plans, jobs), dt.date(year, 1, 1)
+    multipliers = demand_calendar(history.filter(F.col("move_date") < F.lit(start)), start, 1)
+    moves = history.groupBy(F.col("move_date").alias("day")).agg(F.count(F.lit(1)).alias("actual_moves"))
+    whole = Window.partitionBy()  # at most 366 rows
+    share = F.col("net_multiplier") / F.sum("net_multiplier").over(whole)
+    return (
+        multipliers.select("day", "net_multiplier").join(moves, "day", "left").fillna(0, ["actual_moves"])
+        .select("day", "net_multiplier", (share * F.sum("actual_moves").over(whole)).alias("expected_moves"), "actual_moves")
+    )
+
+
+SEASONALITY_BACKTEST_SQL = f"""
+WITH v AS (SELECT p.move_date AS d FROM move_plans p JOIN jobs j ON j.move_plan_id = p.id),
+k AS ({_calendar_sql("SELECT d FROM v WHERE d < DATE '2020-01-01'", 1, dt.date(2020, 1, 1))}),
+a AS (SELECT day, net_multiplier, (SELECT count(*) FROM v WHERE v.d = k.day) AS actual_moves FROM k)
+SELECT day, net_multiplier, net_multiplier * sum(actual_moves) OVER () / sum(net_multiplier) OVER () AS expected_moves,
+       actual_moves FROM a
+"""
+
+
+def run_seasonality_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return backtest(t.move_plans, t.jobs)
+
+
 def run_slot_demand(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return slot_demand(t.move_plans, t.jobs)

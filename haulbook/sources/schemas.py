@@ -123,6 +123,13 @@ DDL = {
         "amount_in_cents BIGINT, percentage DECIMAL(6,2), is_applied_before_discounts BOOLEAN"
     ),
     "item_handling_charges": "id BIGINT, price_chart_id BIGINT, inventory_item_id BIGINT, cost DECIMAL(12,2)",
+    "plan_boxes": (
+        "id BIGINT, move_plan_id BIGINT, box_type_id BIGINT, cubic_feet DECIMAL(10,2), is_purchase BOOLEAN, quantity INT"
+    ),
+    "card_charges": (
+        "id BIGINT, price_chart_id BIGINT, inventory_item_id BIGINT, box_type_id BIGINT, cents_for_cardboard INT, "
+        "cents_for_packing INT, cents_for_unpacking INT, handling_cost DECIMAL(12,2)"
+    ),
     # Optional move-day inputs.  The three JSON columns hold lists of changes
     # (see haulbook.plans.moveday for their fields).
     "move_day_adjustments": (
