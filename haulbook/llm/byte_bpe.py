@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from haulbook.llm.memory import release_memory
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as the split pattern means it.  Pieces never cross the bounds that WORDS draws.
 BLANK = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -179,6 +181,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     schema = StructType([*others.schema.fields]).add("token_ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         bpe = encoder(SparkFiles.get(name))
         for batch in batches:
             ids = [bpe.encode(t or "").astype(np.int32) for t in batch["text"].to_pylist()]
@@ -197,6 +200,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFr
     name = share_ranks(docs.sparkSession, ranks_path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         bpe = encoder(SparkFiles.get(name))
         for batch in batches:
             counts, ids_hex, decoded_hex = [], [], []

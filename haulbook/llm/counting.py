@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.llm.memory import release_memory
+
 # Text in a block, and text whose hashes one bucket counts.
 BLOCK_BYTES = 12_000_000
 BUCKET_BYTES = 24_000_000
@@ -60,6 +62,7 @@ def hash_totals(blocks: DataFrame, buckets: int, hashes: Hashes, width: int = 8)
     """
 
     def send(table: pa.Table) -> pa.Table:
+        release_memory()
         found, counts = np.unique(cut(hashes(table["text"].to_pylist()), width), return_counts=True)
         edges = bucket_edges(found, buckets)
         spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
@@ -71,6 +74,7 @@ def hash_totals(blocks: DataFrame, buckets: int, hashes: Hashes, width: int = 8)
         })
 
     def answer(table: pa.Table) -> pa.Table:
+        release_memory()
         sent = [unpack(x.as_py(), width) for x in table["hashes"]]
         counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
         _, place = np.unique(np.concatenate(sent), return_inverse=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from haulbook.llm.counting import bits_of, hash_totals, in_blocks
+from haulbook.llm.memory import release_memory
 from haulbook.llm.words import Words, chunks, window_hashes
 
 WINDOW = 35
@@ -55,6 +56,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     schema = StructType(fields).add("n_words", LongType()).add("n_removed", LongType())
 
     def cut(table: pa.Table, answered: pa.Table) -> pa.Table:
+        release_memory()
         texts = table["text"].to_pylist()
         repeated = bits_of(all_windows(texts, width), answered) > 0 if len(answered) else np.zeros(0, bool)
         kept, n_words, n_removed, at = [], [], [], 0

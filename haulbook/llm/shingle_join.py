@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.components import connected_components
 from haulbook.llm.counting import bits_of, hash_totals, in_blocks
+from haulbook.llm.memory import release_memory
 from haulbook.llm.staging import staged
 from haulbook.llm.words import Words, chunks, mix, window_hashes
 
@@ -71,6 +72,7 @@ def indexed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts, n)])
 
     def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         sets = list(shingle_sets(table["text"].to_pylist(), n))
         bits = bits_of(np.concatenate(sets), answers, RARITY_BYTES) if len(answers) else np.zeros(0, np.uint8)
         rows, at = [], 0
@@ -182,6 +184,7 @@ def linked_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     )
 
     def join(table: pa.Table) -> pa.Table:
+        release_memory()
         ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
         shared = table["shared"].to_pylist()
         members = [np.frombuffer(shared[i], np.uint64) for i in first]

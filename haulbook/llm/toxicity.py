@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.llm.memory import release_memory
 from haulbook.llm.words import Words, chunks
 
 # Labelled texts of each class that a model is fitted on at most.
@@ -176,6 +177,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     }).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             scores, offending = [], []
             for _, data in chunks(batch["text"].to_pylist()):
