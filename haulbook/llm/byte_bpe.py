@@ -40,6 +40,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 MEMO_SIZE = 250_000
 # Longer pieces are rare and large, so they are not remembered.
 MEMO_PIECE = 64
+# Rows encoded at once, so that few texts and ids are held beside the batch they came in.
+SLICE_ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -170,6 +172,13 @@ def share_ranks(spark: SparkSession, ranks_path: str | None = None) -> str:
     return os.path.basename(path)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_ROWS; an empty batch gives none."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Add `token_ids` (array<int>) to every row; a null text has no tokens.
 
@@ -183,7 +192,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         bpe = encoder(SparkFiles.get(name))
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [bpe.encode(t or "").astype(np.int32) for t in batch["text"].to_pylist()]
             yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 
@@ -202,7 +211,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFr
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         bpe = encoder(SparkFiles.get(name))
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, ids_hex, decoded_hex = [], [], []
             for text in batch["text"].to_pylist():
                 ids = bpe.encode(text or "")
