@@ -5,6 +5,9 @@ sentence, the text's is 1 - product(1 - p), the noisy-or.  Sentence scores are
 linear in hashed words and word beginnings, so inflected and compound forms
 count too.  Only labels of texts are needed to train them, and afterwards the
 sentences with a high score are the offending ones.
+
+The small probabilities of harmless sentences would add up in a long text, so
+there only sentences that are doubtful on their own count.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ PREFIXES = (None, 4, 5)
 EPOCHS = 60
 # A sentence of unknown words is toxic with the probability of this logit.
 START = -9.0
+# In texts of LONG sentences or more, those less toxic than DOUBT hardly count; in shorter ones the bound is lower in proportion.
+DOUBT = 0.25
+LONG = 300
 FOLDS = 5
 LEAST_TEXTS = 3
 # Features handled at once while fitting.
@@ -74,6 +80,14 @@ def noisy_or(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(texts, np.logaddexp(0, z), minlength=count)
 
 
+def text_scores(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
+    """The toxicity of each text from its sentences' logits, without what harmless ones add up to."""
+    size = np.bincount(texts, minlength=count)[texts]
+    least = -np.log1p(-DOUBT) * np.minimum(1, size / LONG)
+    part = np.logaddexp(0, z)
+    return -np.expm1(-np.bincount(texts, part * np.minimum(1, part / least) ** 3, minlength=count))
+
+
 def fit(
     texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, sparsity: float = 0.5
 ) -> np.ndarray:
@@ -183,7 +197,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             for _, data in chunks(batch["text"].to_pylist()):
                 found = sentences(data)
                 z = logits(found, model)
-                scores.append(-np.expm1(-noisy_or(z, found.texts, len(data))))
+                scores.append(text_scores(z, found.texts, len(data)))
                 bad: list[list[str]] = [[] for _ in data]
                 for i in np.flatnonzero(z >= 0):
                     text, (a, b) = found.texts[i], found.spans[i]

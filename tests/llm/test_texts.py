@@ -151,6 +151,11 @@ def test_toxic_sentences_are_found_in_held_out_texts(spark):
     assert sum(right) > 0.95 * len(right)
     worst = [s for r in scored.collect() for s in r.offending]
     assert worst and sum(any(b in s for b in bad) for s in worst) > 0.9 * len(worst)
+    # Made-up clean sentences, several MB of them; one insult among them still counts.
+    clean = ". ".join(" ".join(draw.choices(plain, k=9)) for _ in range(60_000))
+    long = spark.createDataFrame([(0, clean), (1, f"{clean}. zonk blurgh zonk")], "doc_id long, text string")
+    assert len(clean) > 3_000_000
+    assert {r.doc_id: r.score >= 0.5 for r in toxicity.score_texts(long, weights).collect()} == {0: False, 1: True}
 
 
 @pytest.mark.parametrize("job", [
