@@ -25,13 +25,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that is alike to 0.8 or more in 5-word shingles.
+    """Keep one row of each group that is alike to 0.8 or more in 5-word shingles.
 
-    The one with the smallest doc_id stays; of rows that share this id, all do.
+    The one with the smallest doc_id stays, or any one of those that share it.
+    Rows without doc_id stay only if their group has no other.
     """
-    groups = near_duplicates(docs, n=5, percent=80)
-    gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be absent or repeated, so rows are told apart by a number of their own.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
+    ids = rows.select("_row", "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "_row"))
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+        .groupBy("component_id").agg(first.alias("first")).select("first._row")
+    )
+    gone = staged(ids.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

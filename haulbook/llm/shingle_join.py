@@ -204,12 +204,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     doc_id that links reach (its own without links).  A text without words is
     linked with nothing.  Rows without doc_id get no component_id of their own.
     """
-    found = staged(indexed_sets(docs, n, percent), "shingle-sets")
+    # Ids may be absent or repeated, so rows are told apart by a number of their own.
+    numbered = indexed_sets(docs, n, percent).withColumn("row", F.monotonically_increasing_id())
+    found = staged(numbered, "shingle-sets")
     filled = found.filter("n_shingles > 0")
-    firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    single = (
-        filled.filter(F.size("members") > 0).join(firsts.select("set_id", "doc_id"), ["set_id", "doc_id"])
-    )
+    firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
+    single = filled.filter(F.size("members") > 0).join(firsts.select("set_id", "row"), ["set_id", "row"])
     groups = connected_components(meetings(single, percent))
     classes = connected_components(linked_sets(single, groups, percent))
     reached = (

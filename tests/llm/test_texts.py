@@ -82,6 +82,14 @@ def test_large_groups_are_joined_part_by_part(docs, monkeypatch):
     assert sorted(shingle_join.near_duplicates(docs, 3, 90).collect()) == whole
 
 
+def test_texts_without_id_are_compared(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [(None, " ".join(words)), (4, " ".join([*words, "end"])), (None, "alone here"), (7, " ".join(["start", *words]))]
+    found = shingle_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    want = [(None, 196, 4), (None, 1, None), (4, 197, 4), (7, 197, 4)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_ids_equal_those_of_the_tokenizer_library(docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
