@@ -1,24 +1,26 @@
 """Audit replicas of WARC archives by Merkle trees.
 
-Every record is hashed.  Within an archive file, ordered by offset, FAN_OUT
-neighbours at a time are hashed together, level by level, up to one root per
-file.  An audit compares the roots of two replicas and goes down only where
-they differ, so a sound file costs one comparison and damage is located to
-single records and their byte ranges.
+A replica is a table of the records as they are stored: file, offset, length,
+page_id and record (the bytes).  Every record is hashed.  Those that begin in
+the same RANGE_BYTES of a file are hashed together with their offsets and
+lengths, then FAN_OUT neighbouring ranges at a time, level by level, up to one
+root per file.  An audit compares the roots of two replicas and goes down only
+where they differ, so a sound file costs one comparison and damage is located
+to single records and their byte ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.staging import staged
 
 FAN_OUT = 16
-# Records in one archive file, on average.
-FILE_RECORDS = 4096
+RANGE_BYTES = 1 << 16
 
 
 def warc_record(page_id: Column, url: Column, html: Column) -> Column:
@@ -34,27 +36,42 @@ def warc_record(page_id: Column, url: Column, html: Column) -> Column:
     return F.concat(header.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
 
 
-def archive_index(pages: DataFrame, stored: Callable[[Column], Column] = lambda record: record) -> DataFrame:
-    """One row per record of the archives that hold `pages`: file, slot, offset, length, page_id, hash.
+def offsets(lengths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Where each record of a partition begins if they lie one behind the other."""
+    at = 0
+    for part in lengths:
+        ends = part.cumsum() + at
+        yield ends - part
+        at = ends.iloc[-1] if len(ends) else at
 
-    Pages (page_id, url, html) are dealt into files by a hash and lie there in
-    its order; equal pages are records of their own.  `stored` gives what a
-    replica holds for a record, null where it is lost: then there is no row,
-    but the others keep their places.  Only hashes and lengths are shuffled.
+
+def archive_records(pages: DataFrame) -> DataFrame:
+    """Lay out pages (page_id, url, html) as archives: file, offset, length, page_id, record.
+
+    Every partition becomes a file, in the order of its rows.  Write the result
+    once: the places hold for that copy.
     """
-    key = F.xxhash64("page_id", "url", "html")
     record = warc_record(F.col("page_id"), F.col("url"), F.col("html"))
-    rows = pages.select(
-        F.pmod(key, F.lit(pages.count() // FILE_RECORDS + 1)).cast("int").alias("file"), key.alias("key"),
-        F.col("page_id").cast("long"), F.octet_length(record).cast("long").alias("length"),
-        F.sha2(stored(record), 256).alias("hash"),
-    )
-    order = Window.partitionBy("file").orderBy("key")
-    before = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
+    begin = F.pandas_udf(offsets, "long").asNondeterministic()
+    rows = pages.select(F.col("page_id").cast("long"), record.alias("record"))
+    length = F.octet_length("record").cast("long")
     return rows.select(
-        "file", (F.row_number().over(order) - 1).cast("long").alias("slot"), before.alias("offset"),
-        "length", "page_id", "hash",
-    ).filter("hash IS NOT NULL")
+        F.spark_partition_id().alias("file"), begin(length).alias("offset"), length.alias("length"), "page_id", "record"
+    )
+
+
+def archive_index(records: DataFrame) -> DataFrame:
+    """Place, page_id and hash of every stored record."""
+    return records.select("file", "offset", "length", "page_id", F.sha2("record", 256).alias("hash"))
+
+
+def range_nodes(index: DataFrame) -> DataFrame:
+    """The lowest nodes (file, node, hash): one for each RANGE_BYTES of a file in which records begin."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "hash")))
+    joined = F.array_join(F.transform(parts, lambda p: F.concat_ws(":", p["offset"], p["length"], p["hash"])), ",")
+    return index.groupBy("file", F.floor(F.col("offset") / RANGE_BYTES).alias("node")).agg(
+        F.sha2(joined.cast("binary"), 256).alias("hash")
+    )
 
 
 def tree_level(below: DataFrame) -> DataFrame:
@@ -73,15 +90,16 @@ def differing(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def audit(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The records in which two replicas differ, from their :func:`archive_index`.
+    """The records in which two replicas, given as tables of stored records, differ.
 
-    One row per record: file, slot, offset, length, page_id and fault:
-    `changed`, or `missing` or `added` for a record that the right or the left
-    replica lacks.  Equal replicas give no rows.
+    One row per place: file, offset, length, page_id and fault: `changed`, or
+    `missing` or `added` for a record that the right or the left replica lacks
+    there.  Length and page_id are the left one's if it has them.  Equal
+    replicas give no rows.
     """
-    left, right = staged(left, "archive-index"), staged(right, "archive-index")
-    last = left.select("slot").union(right.select("slot")).agg(F.coalesce(F.max("slot"), F.lit(0))).first()[0]
-    levels = [tuple(x.select("file", F.col("slot").alias("node"), "hash") for x in (left, right))]
+    indexes = [staged(archive_index(x), "archive-index") for x in (left, right)]
+    levels = [tuple(staged(range_nodes(x), "archive-tree") for x in indexes)]
+    last = levels[0][0].select("node").union(levels[0][1].select("node")).agg(F.coalesce(F.max("node"), F.lit(0))).first()[0]
     while last:
         levels.append(tuple(staged(tree_level(x), "archive-tree") for x in levels[-1]))
         last //= FAN_OUT
@@ -93,12 +111,15 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
             for x in levels.pop()
         ]
         found = differing(*inside)
-    fault = F.when(F.col("other").isNull(), "missing").when(F.col("hash").isNull(), "added").otherwise("changed")
-    places = [x.select("file", F.col("slot").alias("node"), F.struct("offset", "length", "page_id").alias(side))
-              for x, side in ((left, "own"), (right, "theirs"))]
-    place = F.coalesce("own", "theirs")
-    return (
-        found.join(places[0], ["file", "node"], "left").join(places[1], ["file", "node"], "left")
-        .select("file", F.col("node").alias("slot"), place["offset"].alias("offset"), place["length"].alias("length"),
-                place["page_id"].alias("page_id"), fault.alias("fault"))
+    ranges = found.select("file", "node")
+    own, theirs = (
+        x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(ranges, ["file", "node"], "left_semi")
+        .select("file", "offset", F.struct("length", "page_id", "hash").alias(side))
+        for x, side in zip(indexes, ("own", "theirs"), strict=True)
+    )
+    fault = F.when(F.col("theirs").isNull(), "missing").when(F.col("own").isNull(), "added").otherwise("changed")
+    record = F.coalesce("own", "theirs")
+    same = (F.col("own.length") == F.col("theirs.length")) & (F.col("own.hash") == F.col("theirs.hash"))
+    return own.join(theirs, ["file", "offset"], "full").filter(~F.coalesce(same, F.lit(False))).select(
+        "file", "offset", record["length"].alias("length"), record["page_id"].alias("page_id"), fault.alias("fault")
     )

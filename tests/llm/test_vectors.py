@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm import embedding_links, fixity, nearest
 from haulbook.llm.components import connected_components
+from haulbook.llm.staging import staged
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -59,15 +60,27 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 260)]}
 
 
-def test_audit_finds_the_damaged_records(spark):
+def test_audit_finds_the_damaged_records(spark, monkeypatch):
     pages = spark.createDataFrame(
         [(i, f"http://example.org/{i}", f"<p>{i}</p>") for i in range(300)] + [(None, None, None)],
         "page_id long, url string, html string",
     )
-    # Deliberately damaged for the test: one record is changed, one is lost.
-    page = lambda record, i: F.instr(record.cast("string"), f"example.org/{i}\r") > 0
-    stored = lambda r: F.when(page(r, 7), F.lit(b"broken")).when(~page(r, 9), r)
-    sound = fixity.archive_index(pages)
-    found = fixity.audit(sound, fixity.archive_index(pages, stored)).collect()
-    assert sorted((r.page_id, r.fault) for r in found) == [(7, "changed"), (9, "missing")]
-    assert fixity.audit(sound, sound).count() == 0
+    first = staged(fixity.archive_records(pages.coalesce(2)), "test-archive")
+    for _, rows in first.toPandas().groupby("file"):
+        rows = rows.sort_values("offset")
+        assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]]
+        assert rows["length"].tolist() == rows["record"].map(len).tolist()
+    # Deliberately damaged for the test: one record is changed, one cut short and one lost.
+    page = lambda i: F.col("page_id").eqNullSafe(F.lit(i))
+    second = first.filter(~page(9)).withColumns({
+        "record": F.when(page(7), F.lit(b"broken")).otherwise(F.col("record")),
+        "length": F.when(page(8), F.col("length") - 1).otherwise(F.col("length")),
+    })
+    found = fixity.audit(first, second).collect()
+    assert sorted((r.page_id, r.fault) for r in found) == [(7, "changed"), (8, "changed"), (9, "missing")]
+    places = {r.page_id: (r.file, r.offset, r.length) for r in first.collect()}
+    assert all(places[r.page_id] == (r.file, r.offset, r.length) for r in found)
+    assert {(r.page_id, r.fault) for r in fixity.audit(second, first).collect()} == {(7, "changed"), (8, "changed"), (9, "added")}
+    assert fixity.audit(first, first).count() == 0
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 300)
+    assert sorted(fixity.audit(first, second).collect()) == sorted(found)
