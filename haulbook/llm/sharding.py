@@ -2,9 +2,9 @@
 
 Best-fit decreasing: groups of equal texts, largest first, enter the shard
 with the least room that still holds them.  The capacity is the smallest for
-which the wanted number of shards is enough.  Large groups are placed one by
-one.  Small ones are first gathered by their hash into PARCELS parcels, so
-the packing handles a bounded number of items whatever the size of the corpus.
+which the wanted number of shards is enough, or it is given.  Large groups are
+placed one by one.  Small ones are first gathered by their hash into parcels,
+so the packing handles a bounded number of items per shard.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.staging import staged
 
+# Parcels at least, and for each shard.
 PARCELS = 4096
+SHARD_PARCELS = 64
 # A group over this part of the mean shard is placed on its own: at most that many groups per shard.
 LARGE_PART = 200
 SLICE_ROWS = 20_000
@@ -93,14 +95,15 @@ def pack_evenly(sizes: Sequence[int], shards: int) -> list[int]:
     return best
 
 
-def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24, capacity: int | None = None) -> DataFrame:
     """Assign every document to a shard and a place in it.
 
     One row per input row: doc_id, size (UTF-8 bytes plus 8), text_crc32, law
     (`bytes`: sizes near equal), shard from 0, slot (gapless from 0 within a
     shard) and grown_shard (null: the shards are packed anew when their number
     changes).  Equal texts share a shard; a null text counts as empty.  A text
-    that is repeated beyond a shard's mean makes that shard larger.
+    that is repeated beyond a shard's mean makes that shard larger.  With a
+    `capacity` in bytes, as few shards as the packing needs replace `shards`.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -112,18 +115,22 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
         "shard-sizes",
     )
     total, rows = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    if capacity:
+        shards = max(1, -(-total // capacity))
+    parcels = max(PARCELS, SHARD_PARCELS * shards)
     key = ["group", "text_crc32"]
     groups = sized.groupBy(*key).agg(F.sum("size").alias("bytes"))
     large = groups.filter(F.col("bytes") > total / (shards * LARGE_PART)).orderBy(*key).collect()
     chosen = spark.createDataFrame(
         [(g["group"], g["text_crc32"], i) for i, g in enumerate(large)], "`group` long, text_crc32 long, large int"
     )
-    parcel = F.pmod("group", F.lit(PARCELS)).cast("int")
+    parcel = F.pmod("group", F.lit(parcels)).cast("int")
     parted = sized.join(F.broadcast(chosen), key, "left").withColumn(
-        "item", F.coalesce(F.col("large") + PARCELS, parcel)
+        "item", F.coalesce(F.col("large") + parcels, parcel)
     )
     items = parted.groupBy("item").agg(F.sum("size").alias("bytes")).orderBy("item").collect()
-    places = pack_evenly([i["bytes"] for i in items], shards)
+    sizes = [i["bytes"] for i in items]
+    places = pack(sizes, capacity) if capacity else pack_evenly(sizes, shards)
     placed = spark.createDataFrame(
         [(i["item"], shard) for i, shard in zip(items, places, strict=True)], "item int, shard int"
     )

@@ -137,6 +137,16 @@ def test_shards_hold_equal_texts_together_without_gaps(docs):
     assert len(sizes) == 3 and sizes.max() < 1.1 * sizes.mean()
 
 
+def test_small_texts_fill_many_shards_and_a_capacity(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PARCELS", 4)
+    monkeypatch.setattr(sharding, "LARGE_PART", 1)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "format_string('%08d', id) AS text")
+    sizes = [r["sum(size)"] for r in sharding.shard_documents(docs, 12).groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 12 and max(sizes) < 1.1 * 4000
+    sizes = [r["sum(size)"] for r in sharding.shard_documents(docs, capacity=5000).groupBy("shard").sum("size").collect()]
+    assert max(sizes) <= 5000 and len(sizes) == 10
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert sharding.pack([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
     assert sharding.pack([20, 1], 10) == [0, 1]
