@@ -15,11 +15,11 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.memory import release_memory
-from haulbook.llm.nearest import usable
+from haulbook.llm.nearest import scaled, usable
 from haulbook.llm.staging import staged
 from haulbook.llm.tiles import matrix
 
@@ -186,12 +186,7 @@ def within_long(value: Decimal) -> int:
     return min(int(value), int(LONG_MAX))
 
 
-def floored(embedding: Column, scale: int) -> Column:
-    """floor(scale * x) of every component; what a long cannot hold becomes the nearest long."""
-    return F.transform(embedding, lambda x: F.floor(x.cast("double") * scale))
-
-
 def run_clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Cluster all embeddings of 64 finite components in a folder of tables, in 64ths."""
     rows = spark.read.parquet(f"{root}/embeddings.parquet").filter(usable(F.col("embedding")))
-    return cluster_vectors(rows.select("vec_id", floored(F.col("embedding"), 64).alias("embedding")), length=64)
+    return cluster_vectors(rows.select("vec_id", scaled(F.col("embedding"), 64).alias("embedding")), length=64)

@@ -17,12 +17,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.byte_bpe import SPLIT_PATTERN, read_ranks, share_ranks
+from haulbook.llm.byte_bpe import BytePairEncoder, read_ranks, share_ranks
 
 # A turn is TURN role SEPARATOR text END.
 TURN, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -48,33 +47,33 @@ class ChatFormat:
     """Turns (role, text) pairs into ids and a mask, and reads them back."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        first = max(ranks.values()) + 1
-        self.ids = {control: first + i for i, control in enumerate(CONTROLS)}
-        self.first = first
-        self.encoding = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.ids
-        )
+        self.first = max(ranks.values()) + 1
+        self.ids = {control: self.first + i for i, control in enumerate(CONTROLS)}
+        self.encoder = BytePairEncoder(ranks)
 
     def assemble(self, turns: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a conversation and, for each, whether it counts for the loss."""
-        ids: list[int] = []
-        starts, ends = [], []
-        encode = self.encoding.encode_ordinary
+        turn, separator, end = ([self.ids[control]] for control in (TURN, SEPARATOR, END))
+        encode = self.encoder.encode
+        parts, learned = [], []
         for role, text in turns:
-            ids += [self.ids[TURN], *encode(escape(role)), self.ids[SEPARATOR]]
-            if role == LEARNED_ROLE:
-                starts.append(len(ids))
-            ids += encode(escape(text))
-            if role == LEARNED_ROLE:
-                ends.append(len(ids))
-            ids.append(self.ids[END])
-        steps = np.zeros(len(ids) + 1, np.int64)
-        np.add.at(steps, starts, 1)
-        np.add.at(steps, ends, -1)
-        return np.array(ids, np.int32), np.cumsum(steps)[:-1] > 0
+            parts += [turn, encode(escape(role)), separator, encode(escape(text)), end]
+            learned.append(role == LEARNED_ROLE)
+        bounds = np.cumsum([0, *map(len, parts)])
+        steps = np.zeros(bounds[-1] + 1, np.int64)
+        np.add.at(steps, bounds[3::5], learned)
+        np.subtract.at(steps, bounds[4::5], learned)
+        return np.concatenate(parts).astype(np.int32), np.cumsum(steps)[:-1] > 0
 
     def text(self, ids: np.ndarray) -> str:
-        return self.encoding.decode_bytes(ids.tolist()).decode("utf-8", "replace")
+        """The text of ids that hold no control id."""
+        return self.encoder.decode(ids).decode("utf-8", "replace")
+
+    def formatted(self, ids: np.ndarray) -> str:
+        """The text of a whole conversation, with its control strings."""
+        controls = np.flatnonzero(ids >= self.first)
+        texts = [self.text(ids[a + 1 : b]) for a, b in zip(controls, [*controls[1:], len(ids)], strict=True)]
+        return "".join(CONTROLS[ids[c] - self.first] + text for c, text in zip(controls, texts, strict=True))
 
     def read_back(self, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], list[str]]:
         """The turns of formatted ids, and the texts under the mask."""
@@ -115,7 +114,7 @@ def format_conversations(conversations: DataFrame, ranks_path: str | None = None
             ids, mask = chat.assemble([(role or "", text or "") for _, role, text in own])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([conv_id], pa.int64()), pa.array([ids], pa.list_(pa.int32())),
-                 pa.array([mask], pa.list_(pa.bool_())), pa.array([chat.text(ids)])],
+                 pa.array([mask], pa.list_(pa.bool_())), pa.array([chat.formatted(ids)])],
                 ["conv_id", "token_ids", "loss_mask", "formatted"],
             )
 

@@ -20,20 +20,23 @@ from pyspark.sql import functions as F
 from haulbook.llm.memory import release_memory
 
 # Text in a block, and text whose hashes one bucket counts.
-BLOCK_BYTES = 12_000_000
-BUCKET_BYTES = 24_000_000
+BLOCK_BYTES = 8_000_000
+BUCKET_BYTES = 16_000_000
+# A bucket's hashes are added up in this many ranges, one after the other.
+RANGES = 16
 
 Hashes = Callable[[list[str | None]], np.ndarray]
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with a column `_block` that deals them into blocks, and a number of buckets.
+    """Each text with its `block` and its other columns as one struct `row`, and a number of buckets.
 
     Rows are dealt by a hash of doc_id and text, so a lost task finds the same rows again.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
-    return docs.withColumn("_block", block), size // BUCKET_BYTES + 1
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select(block.alias("block"), "text", others.alias("row")), size // BUCKET_BYTES + 1
 
 
 def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -54,7 +57,7 @@ def unpack(data: bytes, width: int) -> np.ndarray:
 
 
 def hash_totals(blocks: DataFrame, buckets: int, hashes: Hashes, width: int = 8) -> DataFrame:
-    """The answers to every block: _block, bucket and one byte per distinct hash.
+    """The answers to every block: block, bucket and one byte per distinct hash.
 
     `hashes` gives the hashes of a block's texts, repeats included.  Only their
     upper `width` bytes are compared.  The byte is 0 for a total of 1, 1 for 2
@@ -67,7 +70,7 @@ def hash_totals(blocks: DataFrame, buckets: int, hashes: Hashes, width: int = 8)
         edges = bucket_edges(found, buckets)
         spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
         return pa.table({
-            "_block": pa.array([table["_block"][0].as_py()] * len(spans), pa.int32()),
+            "block": pa.array([table["block"][0].as_py()] * len(spans), pa.int32()),
             "bucket": pa.array([i for i, _, _ in spans], pa.int32()),
             "hashes": pa.array([pack(found[a:b], width) for _, a, b in spans], pa.binary()),
             "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary()),
@@ -76,17 +79,27 @@ def hash_totals(blocks: DataFrame, buckets: int, hashes: Hashes, width: int = 8)
     def answer(table: pa.Table) -> pa.Table:
         release_memory()
         sent = [unpack(x.as_py(), width) for x in table["hashes"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
-        _, place = np.unique(np.concatenate(sent), return_inverse=True)
-        bits = np.frexp(np.bincount(place, counts))[1].astype(np.uint8) - np.uint8(1)
-        parts = np.split(bits[place], np.cumsum([len(x) for x in sent])[:-1])
+        counts = [np.frombuffer(x.as_buffer(), "<u4") for x in table["counts"]]
+        bits = [np.empty(len(x), np.uint8) for x in sent]
+        low, high = min(int(x[0]) for x in sent), max(int(x[-1]) for x in sent)
+        inner = np.array([low + (high - low) * i // RANGES for i in range(1, RANGES)], np.uint64)
+        edges = [np.concatenate(([0], np.searchsorted(x, inner), [len(x)])) for x in sent]
+        for i in range(RANGES):
+            own = [slice(e[i], e[i + 1]) for e in edges]
+            found = np.concatenate([x[o] for x, o in zip(sent, own, strict=True)])
+            _, place = np.unique(found, return_inverse=True)
+            total = np.bincount(place, np.concatenate([c[o] for c, o in zip(counts, own, strict=True)]))
+            answers = (np.frexp(total)[1].astype(np.uint8) - np.uint8(1))[place]
+            ends = np.cumsum([o.stop - o.start for o in own])
+            for part, o, end in zip(bits, own, ends, strict=True):
+                part[o] = answers[end - (o.stop - o.start) : end]
         return pa.table({
-            "_block": table["_block"], "bucket": table["bucket"],
-            "bits": pa.array([x.tobytes() for x in parts], pa.binary()),
+            "block": table["block"], "bucket": table["bucket"],
+            "bits": pa.array([x.tobytes() for x in bits], pa.binary()),
         })
 
-    sent = blocks.groupBy("_block").applyInArrow(send, "_block int, bucket int, hashes binary, counts binary")
-    return sent.groupBy("bucket").applyInArrow(answer, "_block int, bucket int, bits binary")
+    sent = blocks.groupBy("block").applyInArrow(send, "block int, bucket int, hashes binary, counts binary")
+    return sent.groupBy("bucket").applyInArrow(answer, "block int, bucket int, bits binary")
 
 
 def cut(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ words fill the remainder.  The number u comes from a hash of the document, so
 reruns agree.
 
 No source is sorted as a whole.  Keys fall into slices of about SLICE_ROWS
-documents; the slices' sums show which one the remainder ends in, and only
+documents, by the distribution that the source's mean key suggests; the slices' sums show which one the remainder ends in, and only
 that slice is ordered.  What is left is one row per source, which any row can
 be held against, so texts are never shuffled.
 """
@@ -48,14 +48,14 @@ def draw_key(seed: int = 0) -> Column:
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
-    """One row per source: source, source_size, documents, target.
+    """One row per source: source, source_size, documents, rate (of its exponential keys), target.
 
     Sources in code point order, null last, have the given weights in turn.
     Targets share the words of all sources by weight; a source whose share is
     over `max_epochs` times its size stops there and the others share the rest.
     """
     sizes = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents")
+        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"), F.sum("key").alias("keys")
     )
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), place % len(weights) + 1)
@@ -75,7 +75,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], max_epochs: int)
         .withColumn("level", level)
         .withColumn("level", F.min(first).over(everything)["level"])
         .select(
-            "source", "source_size", "documents",
+            "source", "source_size", "documents", (F.col("documents") / F.col("keys")).alias("rate"),
             F.least(F.coalesce(F.col("level") * F.col("weight"), most), most).alias("target"),
         )
     )
@@ -102,7 +102,7 @@ def draw_limits(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epoc
         .join(targets.alias("limit"), F.col("row.source").eqNullSafe(F.col("limit.source")))
         .select(
             "row.source", "row.size", "row.key", "limit.rest",
-            F.floor((1 - F.exp(-F.col("row.key"))) * slices).alias("slice"),
+            F.floor((1 - F.exp(-F.col("row.key") * F.col("limit.rate"))) * slices).alias("slice"),
         )
     )
     upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -179,14 +179,14 @@ def mix_documents(
     Documents stay whole: the one that the remainder ends in is taken if at
     least half of it fits.
     """
-    columns = docs.columns
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     limits = draw_limits(size_and_key(docs, seed), weights, max_epochs)
     copies = (F.col("epochs") + F.round(drawn_share())).cast("int")
     return (
-        docs.withColumn("key", draw_key(seed)).alias("row")
+        docs.select("source", draw_key(seed).alias("key"), columns.alias("document")).alias("row")
         .join(limits.alias("limit"), F.col("row.source").eqNullSafe(F.col("limit.source")))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
-        .select(*[F.col(f"row.`{c}`") for c in columns])
+        .select("document.*")
     )
 
 

@@ -18,14 +18,13 @@ VECTOR_BLOCK = 16_384
 SLICE = 256
 MERGE_WIDTH = 16
 # Sums of products stay whole in double precision below this.
-EXACT = 2.0**53
+EXACT = 2**53
+LONG = np.iinfo(np.int64)
 
 
 def scaled(embedding: Column, scale: int = 256) -> Column:
-    """floor(scale * x) of every component, at most 2**31 in size."""
-    edge = float(1 << 31)
-    whole = lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(edge)), F.lit(-edge))
-    return F.transform(embedding, lambda x: whole(x).cast("long"))
+    """floor(scale * x) of every component; what a long cannot hold becomes the nearest long."""
+    return F.transform(embedding, lambda x: F.floor(x.cast("double") * scale))
 
 
 def usable(embedding: Column) -> Column:
@@ -38,26 +37,32 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy())
 
 
+def largest(values: np.ndarray) -> int:
+    return max(int(values.max()), -int(values.min()))
+
+
 def best_of_tile(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k highest products of each query with the vectors of other ids, ties to the smaller id."""
     if queries.empty or vectors.empty:
         return pd.DataFrame(columns=["query_id", "shard", "vec_id", "score"])
     left, right = matrix(queries["query"]), matrix(vectors["embedding"])
-    bound = float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1]
-    kind = np.float64 if bound < EXACT else np.int64
+    bound = largest(left) * largest(right) * left.shape[1]
+    kind = np.float64 if bound < EXACT else np.int64 if bound <= LONG.max else object
     left, right = left.astype(kind), right.astype(kind).T
     ids, own = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    none = -np.inf if kind is np.float64 else np.iinfo(np.int64).min
     found = []
     for start in range(0, len(own), SLICE):
         asked = own[start : start + SLICE]
         scores = left[start : start + SLICE] @ right
-        scores[asked[:, None] == ids[None, :]] = none
+        if kind is object:
+            scores = np.clip(scores, LONG.min, LONG.max).astype(np.int64)
+        others = asked[:, None] != ids[None, :]
+        scores[~others] = -np.inf if kind is np.float64 else LONG.min
         last = max(0, scores.shape[1] - k)
         least = np.partition(scores, last, axis=1)[:, last]
-        row, col = np.nonzero((scores >= least[:, None]) & (scores != none))
+        row, col = np.nonzero((scores >= least[:, None]) & others)
         value = scores[row, col].astype(np.int64)
-        order = np.lexsort((ids[col], -value, row))
+        order = np.lexsort((ids[col], ~value, row))
         row, col, value = row[order], col[order], value[order]
         keep = np.arange(len(row)) - np.searchsorted(row, row) < k
         found.append(pd.DataFrame({
@@ -74,6 +79,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     rank from 1, vec_id and score.  A query never meets rows of its own id,
     and only vectors of its own length.  Repeated query ids ask once, with the
     smallest vector; repeated vectors are all candidates.  Null ids take no part.
+    Products are exact; those beyond a long count as the nearest long.
     """
     queries = queries.filter("vec_id IS NOT NULL").groupBy(F.col("vec_id").alias("query_id")).agg(
         F.min("embedding").alias("query")

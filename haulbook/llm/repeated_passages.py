@@ -49,11 +49,10 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     passage go, also those within one text.  Two different windows are taken
     for equal only if their 64-bit hashes agree.
     """
-    docs = docs.drop("n_words", "n_removed")
-    blocks, buckets = in_blocks(docs)
+    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    blocks, buckets = in_blocks(docs.select(*[F.col(f"`{c}`") for c in names]))
     answers = hash_totals(blocks, buckets, lambda texts: all_windows(texts, width))
-    fields = [f if f.name != "text" else type(f)("text", StringType()) for f in docs.schema.fields]
-    schema = StructType(fields).add("n_words", LongType()).add("n_removed", LongType())
+    schema = StructType([blocks.schema["row"]]).add("text", StringType()).add("n_words", LongType()).add("n_removed", LongType())
 
     def cut(table: pa.Table, answered: pa.Table) -> pa.Table:
         release_memory()
@@ -68,12 +67,14 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
             kept += words.joined(~gone)
             n_words.append(np.diff(words.bounds))
             n_removed.append(np.diff(np.concatenate(([0], np.cumsum(gone)))[words.bounds]))
-        out = table.drop_columns("_block")
-        out = out.set_column(out.column_names.index("text"), "text", pa.array(kept, pa.string()))
-        out = out.append_column("n_words", pa.array(np.concatenate(n_words), pa.int64()))
-        return out.append_column("n_removed", pa.array(np.concatenate(n_removed), pa.int64()))
-
-    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(cut, schema)
+        return pa.table({
+            "row": table["row"], "text": pa.array(kept, pa.string()),
+            "n_words": pa.array(np.concatenate(n_words), pa.int64()),
+            "n_removed": pa.array(np.concatenate(n_removed), pa.int64()),
+        })
+
+    out = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    return out.select(*["text" if c == "text" else F.col(f"row.`{c}`").alias(c) for c in names], "n_words", "n_removed")
 
 
 def run_removed_repeats(spark: SparkSession, root: str) -> DataFrame:

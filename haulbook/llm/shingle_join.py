@@ -67,6 +67,7 @@ def index_entry(found: np.ndarray, bits: np.ndarray, percent: int) -> tuple[np.n
 def indexed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """One row per text: doc_id, n_shingles, set_id, its index entry, and its members that others share."""
     blocks, buckets = in_blocks(docs.select(F.col("doc_id").cast("long"), "text"))
+    blocks = blocks.select("block", "row.doc_id", "text")
 
     def members(texts: list[str | None]) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts, n)])
@@ -90,7 +91,7 @@ def indexed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return pa.table([table["doc_id"], *columns], names=["doc_id", *names])
 
     answers = hash_totals(blocks, buckets, members, RARITY_BYTES)
-    return blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         describe,
         "doc_id long, n_shingles int, set_id long, members array<long>, places array<int>, bits array<int>, shared binary",
     )

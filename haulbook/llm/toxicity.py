@@ -6,8 +6,10 @@ linear in hashed words and word beginnings, so inflected and compound forms
 count too.  Only labels of texts are needed to train them, and afterwards the
 sentences with a high score are the offending ones.
 
-The small probabilities of harmless sentences would add up in a long text, so
-there only sentences that are doubtful on their own count.
+A sentence's probability is a high power of a logistic function, so it falls
+off fast, and once the toxic texts are learnt, the fit goes on with clean texts
+weighing much more.  Harmless sentences then add up to next to nothing, however
+long a text is.
 """
 
 from __future__ import annotations
@@ -17,22 +19,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.memory import release_memory
 from haulbook.llm.words import Words, chunks
 
-# Labelled texts of each class that a model is fitted on at most.
+# Labelled texts of each class that a model is fitted on at most, and their size together.
 TRAINING_TEXTS = 3000
+TRAINING_BYTES = 20_000_000
 FEATURE_BITS = 20
 PREFIXES = (None, 4, 5)
+# Rounds of fitting, first with clean texts weighing as much as toxic ones, then STRICT times as much.
 EPOCHS = 60
-# A sentence of unknown words is toxic with the probability of this logit.
-START = -9.0
-# In texts of LONG sentences or more, those less toxic than DOUBT hardly count; in shorter ones the bound is lower in proportion.
-DOUBT = 0.25
-LONG = 300
+STRICT_EPOCHS = 30
+STRICT = 150.0
+# A sentence of unknown words has this logit; its probability is the logistic function's value to the power.
+START = -2.0
+POWER = 8
 FOLDS = 5
 LEAST_TEXTS = 3
 # Features handled at once while fitting.
@@ -75,21 +79,18 @@ def logits(found: Sentences, weights: np.ndarray) -> np.ndarray:
     return np.add.reduceat(weights[found.features], found.starts) + START
 
 
-def noisy_or(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
-    """For each text, minus the logarithm of the probability that no sentence is toxic."""
-    return np.bincount(texts, np.logaddexp(0, z), minlength=count)
+def probability(z: np.ndarray) -> np.ndarray:
+    """How likely each sentence is toxic."""
+    return np.minimum(np.exp(-POWER * np.logaddexp(0, -z)), 1 - 1e-12)
 
 
-def text_scores(z: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
-    """The toxicity of each text from its sentences' logits, without what harmless ones add up to."""
-    size = np.bincount(texts, minlength=count)[texts]
-    least = -np.log1p(-DOUBT) * np.minimum(1, size / LONG)
-    part = np.logaddexp(0, z)
-    return -np.expm1(-np.bincount(texts, part * np.minimum(1, part / least) ** 3, minlength=count))
+def noisy_or(p: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
+    """For each text, minus the logarithm of the probability that no sentence is toxic."""
+    return np.bincount(texts, -np.log1p(-p), minlength=count)
 
 
 def fit(
-    texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: int = EPOCHS, rate: float = 0.3, sparsity: float = 0.5
+    texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, rate: float = 0.3, sparsity: float = 0.5
 ) -> np.ndarray:
     """Feature weights that make the noisy-or of each text's sentences match its label.
 
@@ -118,11 +119,12 @@ def fit(
     parts = [slice(i, i + SLICE) for i in range(0, len(flat), SLICE)]
     total = lambda keys, values, at, size: sum(np.bincount(keys[p], values[at[p]], minlength=size) for p in parts)
     own, squares = np.zeros(len(used)), np.full(len(used), 1e-2)
-    for _ in range(epochs if parts else 0):
+    for clean in [1.0] * EPOCHS + [STRICT] * STRICT_EPOCHS if parts else []:
         z = total(sentence, own, flat, count) + START
-        none = noisy_or(z, text, len(toxic))
-        pull = np.where(toxic, -1 / np.maximum(np.expm1(none), 1e-9), 1.0)
-        slope = total(flat, pull[text] / (1 + np.exp(-z)), sentence, len(used))
+        p = probability(z)
+        none = noisy_or(p, text, len(toxic))
+        pull = np.where(toxic, -1 / np.maximum(np.expm1(none), 1e-300), clean)
+        slope = total(flat, pull[text] * POWER * p / (1 + np.exp(z)) / (1 - p), sentence, len(used))
         squares += slope * slope
         step = rate / np.sqrt(squares)
         own -= step * slope
@@ -137,13 +139,20 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """doc_id, text and label of up to `per_class` texts of each class, chosen by a hash of the id."""
+    """doc_id, text and label of up to `per_class` texts of each class, chosen by a hash of the id.
+
+    They end with the one that reaches TRAINING_BYTES.
+    """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(
         F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
     )
     chosen = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
     # At most two times `per_class` rows, so they fit on every executor.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return texts.withColumn("before", F.sum(F.octet_length("text")).over(before)).filter(
+        F.coalesce("before", F.lit(0)) < TRAINING_BYTES
+    )
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_TEXTS) -> np.ndarray:
@@ -196,10 +205,10 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             scores, offending = [], []
             for _, data in chunks(batch["text"].to_pylist()):
                 found = sentences(data)
-                z = logits(found, model)
-                scores.append(text_scores(z, found.texts, len(data)))
+                p = probability(logits(found, model))
+                scores.append(-np.expm1(-noisy_or(p, found.texts, len(data))))
                 bad: list[list[str]] = [[] for _ in data]
-                for i in np.flatnonzero(z >= 0):
+                for i in np.flatnonzero(p >= 0.5):
                     text, (a, b) = found.texts[i], found.spans[i]
                     bad[text].append(data[text][a:b].decode("utf-8", "replace"))
                 offending += bad

@@ -23,3 +23,16 @@ def test_one_row_of_every_group_of_copies_stays(spark, scratch_dir):
     # One source makes up the whole mix, so each text is taken once and whole.
     out = corpus_pipeline.run(spark, scratch_dir)
     assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted(want, key=str)
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    draw = random.Random(6)
+    names = ["key", "last_key", "score", "row", "_row", "_block", "block", "n_words", "n_removed", "document", "offending", "copy", "limit"]
+    rows = [(i, " ".join(f"w{draw.randrange(5000)}" for _ in range(80)), "web", *[f"own {n} {i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'`{n}` string' for n in names)}")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, scratch_dir)
+        assert sorted(map(tuple, out.select(*docs.columns).collect())) == sorted(rows), name
+        assert out.columns == docs.columns or name == "byte_bpe"
+        assert stage(spark, docs.limit(0), scratch_dir).count() == 0, name

@@ -116,6 +116,14 @@ def test_conversations_read_back(spark):
     assert got[None].loss_chars == len("<|im_sep|>")
 
 
+def test_long_runs_of_white_space_are_formatted(spark):
+    said = " " * 1_000_000 + "\n" * 1_000_000  # made up: longer runs than some tokenizers survive
+    table = spark.createDataFrame([(1, 0, "assistant", said)], "conv_id long, turn int, role string, text string")
+    (row,) = chat_format.formatted_digests(chat_format.format_conversations(table)).collect()
+    assert (row.loss_chars, row.loss_sha256) == (len(said), hashlib.sha256(said.encode()).hexdigest())
+    assert chat_format.format_conversations(table.limit(0)).count() == 0
+
+
 def test_sources_reach_their_targets(docs):
     rows = mixing.mixed_words(docs).toPandas()
     sizes = {i: len(w) for i, w in rows_of(docs)}

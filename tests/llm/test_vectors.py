@@ -54,6 +54,18 @@ def test_top_products_match_a_full_sort(vectors, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_products_of_huge_vectors_are_exact(spark):
+    rows = [(0, [1e7, 1.0, 0.0]), (1, [1e7, 0.0, 1.0]), (2, [1e7, 3.0, 0.0]), (3, [1e30, 0.0, 0.0]), (4, [2e30, 0.0, 0.0]), (5, [-1e30, 0.0, 0.0])]
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    whole = frame.select("vec_id", nearest.scaled(F.col("embedding")).alias("embedding"))
+    found = nearest.top_products(whole.filter("vec_id = 0"), whole).collect()
+    square, most = (256 * 10**7) ** 2, 2**63 - 1
+    # Beyond a long, scores are equal and ids decide.
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [
+        (3, most), (4, most), (2, square + 3 * 256**2), (1, square), (5, -most - 1)
+    ]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(9, 9)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
