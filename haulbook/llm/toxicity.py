@@ -40,7 +40,7 @@ POWER = 8
 FOLDS = 5
 LEAST_TEXTS = 3
 # Features handled at once while fitting.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 @dataclass
@@ -106,15 +106,16 @@ def fit(
     used = np.flatnonzero(holders >= LEAST_TEXTS)
     number = np.full(len(weights), -1, np.int32)
     number[used] = np.arange(len(used))
-    # Parallel arrays: the features in use and the sentence each stands in.
-    flat, sentence, count = [], [], 0
+    # Parallel arrays, filled text by text: the features in use and the sentence each stands in.
+    size = sum(len(features) for features, _ in texts)
+    flat, sentence, end, count = np.empty(size, np.int32), np.empty(size, np.int32), 0, 0
     for features, starts in texts:
         own = number[features]
         place = np.repeat(np.arange(count, count + len(starts), dtype=np.int32), np.diff(np.append(starts, len(own))))
-        flat.append(own[own >= 0])
-        sentence.append(place[own >= 0])
+        start, end = end, end + int((own >= 0).sum())
+        flat[start:end], sentence[start:end] = own[own >= 0], place[own >= 0]
         count += len(starts)
-    flat, sentence = np.concatenate(flat), np.concatenate(sentence)
+    flat, sentence = flat[:end], sentence[:end]
     text = np.repeat(np.arange(len(texts)), [len(starts) for _, starts in texts])
     parts = [slice(i, i + SLICE) for i in range(0, len(flat), SLICE)]
     total = lambda keys, values, at, size: sum(np.bincount(keys[p], values[at[p]], minlength=size) for p in parts)
@@ -178,13 +179,17 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_TEXTS) -
         training_texts(docs, labels, per_class)
         .select("doc_id", F.col("toxic").cast("int"), "text")
         .mapInArrow(describe, "doc_id long, toxic int, features binary, starts binary")
-        .toArrow().sort_by("doc_id")
+        .toArrow()
     )
     texts = [
         (np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.int32))
         for f, s in zip(rows["features"], rows["starts"], strict=True)
     ]
-    return fit(texts, rows["toxic"].to_numpy().astype(bool))
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    weights = fit([texts[i] for i in order], rows["toxic"].to_numpy().astype(bool)[order])
+    del rows, texts
+    release_memory()
+    return weights
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
