@@ -1,18 +1,18 @@
 """Where a current rate card can serve a plan: pick-up reach, local, state and city coverage.
 
 Distances are great-circle miles.  Plans grow with the data and rate cards do
-not, so each distance rule is a grid radius join with the cards (or their
-city areas) broadcast; state rules are equi-joins on the stop's state against
-the broadcast location rows.  Nothing here compares every plan with every
-card.
+not, so each distance rule is a grid radius join with the cards broadcast;
+state rules are equi-joins on the stop's state against the broadcast location
+rows, which carry their card's depot and areas, so the other rules are tested
+on the pair itself.  Nothing here compares every plan with every card.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.geo import EARTH_RADIUS_MILES
+from haulbook.functions.geo import EARTH_RADIUS_MILES, great_circle_miles
 from haulbook.functions.states import is_true
 from haulbook.operators.charts import current_charts
 from haulbook.operators.radius import radius_join
@@ -43,11 +43,23 @@ def charts_in_pickup_range(plans: DataFrame, addresses: DataFrame, charts: DataF
     return pairs.select("move_plan_id", "price_chart_id", "miles")
 
 
+def delivery_target() -> Column:
+    """The stop that decides whether a depot is local: the drop-off if its position is known, else the pick-up."""
+    known = F.col("do.latitude").isNotNull() & F.col("do.longitude").isNotNull()
+    return F.when(known, F.col("do")).otherwise(F.col("pu"))
+
+
+def is_local() -> Column:
+    """Whether the depot of the card on a row, if it does local moves, reaches the row's target."""
+    target = delivery_target()
+    away = great_circle_miles(F.col("latitude"), F.col("longitude"), target.latitude, target.longitude)
+    return is_true(F.col("local_moves")) & is_true(away <= F.col("drop_off_mileage").cast("double"))
+
+
 def local_coverage(plans: DataFrame, addresses: DataFrame, charts: DataFrame) -> DataFrame:
     """(plan, current local card) pairs whose depot reaches the drop-off (else the pick-up)."""
-    stops = plan_stops(plans, addresses)
-    target = F.when(F.col("do").isNotNull(), F.col("do")).otherwise(F.col("pu"))
-    pts = stops.select(
+    target = delivery_target()
+    pts = plan_stops(plans, addresses).select(
         "move_plan_id", target.latitude.alias("_lat"), target.longitude.alias("_lon")
     )
     depots = _depots(charts, "drop_off_mileage", local_only=True)
@@ -55,33 +67,60 @@ def local_coverage(plans: DataFrame, addresses: DataFrame, charts: DataFrame) ->
     return pairs.select("move_plan_id", "price_chart_id", "miles")
 
 
-def _destination_states(plans: DataFrame, addresses: DataFrame) -> DataFrame:
-    """(plan, state) for the distinct non-NULL drop-off and extra drop-off states."""
-    stops = plan_stops(plans, addresses)
-    states = F.array_distinct(
-        F.filter(F.array(F.col("do.state"), F.col("edo.state")), lambda s: s.isNotNull())
+def card_areas(locations: DataFrame) -> DataFrame:
+    """One row per rate card: its active `state_areas` and `city_areas`, as arrays of location rows.
+
+    A card has at most a few rows per state, so the arrays stay short.
+    """
+    body = F.struct(*[c for c in locations.columns if c != "price_chart_id"])
+    kind = F.col("location_type")
+    return locations.filter(is_true(F.col("active"))).groupBy("price_chart_id").agg(
+        F.collect_list(F.when(kind == "state", body)).alias("state_areas"),
+        F.collect_list(F.when(kind == "city", body)).alias("city_areas"),
     )
-    return stops.select("move_plan_id", F.explode(states).alias("state_code"))
 
 
-def _state_rows(charts: DataFrame, locations: DataFrame, partial: bool) -> DataFrame:
-    current = current_charts(charts).select(F.col("id").alias("price_chart_id"))
-    rows = locations.filter(
-        (F.col("location_type") == "state")
-        & (F.col("active") == F.lit(True))
-        & (F.col("partially_active") == F.lit(partial))
-    ).join(current, "price_chart_id", "left_semi")
-    return broadcast_if_small(rows)
+def serves(area: Column) -> Column:
+    """Whether a location row names the state of the row's drop-off or extra drop-off."""
+    return is_true(area["state_code"] == F.col("do.state")) | is_true(area["state_code"] == F.col("edo.state"))
+
+
+def nearest_city(cities: Column) -> Column:
+    """The nearest of a card's city areas that reaches the drop-off, as (miles, o, id, area), or NULL.
+
+    Ties go to the higher cubic-foot rate, then the lower id.
+    """
+    miles = lambda c: great_circle_miles(c["latitude"], c["longitude"], F.col("do.latitude"), F.col("do.longitude"))
+    ranked = F.transform(F.filter(cities, serves), lambda c: F.struct(
+        miles(c).alias("miles"), F.coalesce(-c["cents_per_cubic_foot"], F.lit(2**31)).alias("o"), c["id"].alias("id"),
+        c.alias("area"),
+    ))
+    return F.array_min(F.filter(ranked, lambda r: is_true(r["miles"] <= r["area"]["range"].cast("double"))))
+
+
+def _destinations(plans: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Stops of each plan, once for each distinct state of its drop-offs."""
+    states = F.filter(F.array_distinct(F.array("do.state", "edo.state")), lambda s: s.isNotNull())
+    return plan_stops(plans, addresses).select("move_plan_id", "pu", "do", "edo", F.explode(states).alias("state_code"))
+
+
+def _current_state_rows(charts: DataFrame, locations: DataFrame, partial: bool) -> DataFrame:
+    """Active state rows of current cards with the card's depot, which tells where it is local."""
+    depots = current_charts(charts).select(
+        F.col("id").alias("price_chart_id"), "latitude", "longitude", "local_moves", "drop_off_mileage"
+    )
+    rows = locations.drop("latitude", "longitude").filter(
+        (F.col("location_type") == "state") & is_true(F.col("active")) & (F.col("partially_active") == F.lit(partial))
+    )
+    return rows.join(depots, "price_chart_id")
 
 
 def state_coverage(
     plans: DataFrame, addresses: DataFrame, charts: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Full state rows of current cards for a plan's drop-off states, cards not local to it."""
-    rows = _state_rows(charts, locations, partial=False)
-    pairs = _destination_states(plans, addresses).join(rows, "state_code")
-    local = local_coverage(plans, addresses, charts).select("move_plan_id", "price_chart_id")
-    return pairs.join(local, ["move_plan_id", "price_chart_id"], "left_anti").select(
+    rows = broadcast_if_small(_current_state_rows(charts, locations, partial=False))
+    return _destinations(plans, addresses).join(rows, "state_code").filter(~is_local()).select(
         "move_plan_id",
         "price_chart_id",
         F.col("id").alias("mover_location_id"),
@@ -98,56 +137,22 @@ def nearest_city_coverage(
     plans: DataFrame, addresses: DataFrame, charts: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """For cards only partly covering the drop-off state: the nearest city area reaching it."""
-    dest = _destination_states(plans, addresses)
-    partial = _state_rows(charts, locations, partial=True).select("price_chart_id", "state_code")
-    covered = state_coverage(plans, addresses, charts, locations).select(
-        "move_plan_id", "price_chart_id"
-    )
-    local = local_coverage(plans, addresses, charts).select("move_plan_id", "price_chart_id")
-    candidates = (
-        dest.join(partial, "state_code")
-        .select("move_plan_id", "price_chart_id")
-        .distinct()
-        .join(covered, ["move_plan_id", "price_chart_id"], "left_anti")
-        .join(local, ["move_plan_id", "price_chart_id"], "left_anti")
-    )
-    current = current_charts(charts).select(F.col("id").alias("price_chart_id"))
-    cities = locations.filter(
-        (F.col("location_type") == "city") & (F.col("active") == F.lit(True))
-    ).join(current, "price_chart_id", "left_semi").select(
-        F.col("id").alias("mover_location_id"),
-        "price_chart_id",
-        F.col("state_code").alias("_city_state"),
-        F.col("cents_per_cubic_foot").alias("_cents"),
-        F.col("latitude").alias("_site_lat"),
-        F.col("longitude").alias("_site_lon"),
-        F.col("range").alias("_radius"),
-    )
-    stops = plan_stops(plans, addresses)
-    pts = stops.select(
-        "move_plan_id",
-        F.col("do.latitude").alias("_lat"),
-        F.col("do.longitude").alias("_lon"),
-        F.col("do.state").alias("_do_state"),
-        F.col("edo.state").alias("_edo_state"),
-    )
-    reach = radius_join(pts, cities, "_lat", "_lon", "_site_lat", "_site_lon", "_radius")
-    reach = reach.filter(
-        is_true(F.col("_city_state") == F.col("_do_state"))
-        | is_true(F.col("_city_state") == F.col("_edo_state"))
+    partial = _current_state_rows(charts, locations, partial=True).dropDuplicates(["price_chart_id", "state_code"])
+    cards = broadcast_if_small(
+        partial.select("price_chart_id", "state_code", "latitude", "longitude", "local_moves", "drop_off_mileage")
+        .join(card_areas(locations), "price_chart_id")
     )
-    in_play = reach.join(candidates, ["move_plan_id", "price_chart_id"], "left_semi")
-    best = in_play.groupBy("move_plan_id", "price_chart_id").agg(
-        F.min(
-            F.struct(
-                F.col("miles"),
-                F.coalesce(-F.col("_cents"), F.lit(2**31)).alias("_neg_cents"),
-                F.col("mover_location_id"),
-            )
-        ).alias("b")
+    partly = lambda a: is_true(a["partially_active"])
+    # A card that partly covers both drop-off states is met twice and kept once.
+    twice = (F.col("state_code") != F.col("do.state")) & F.exists(
+        "state_areas", lambda a: partly(a) & is_true(a["state_code"] == F.col("do.state"))
     )
-    return best.select(
-        "move_plan_id", "price_chart_id", "b.mover_location_id", F.col("b.miles").alias("miles")
+    whole = F.exists("state_areas", lambda a: is_true(a["partially_active"] == F.lit(False)) & serves(a))
+    return (
+        _destinations(plans, addresses).join(cards, "state_code")
+        .filter(~is_true(twice) & ~whole & ~is_local())
+        .withColumn("city", nearest_city(F.col("city_areas"))).filter("city IS NOT NULL")
+        .select("move_plan_id", "price_chart_id", F.col("city.id").alias("mover_location_id"), F.col("city.miles").alias("miles"))
     )
 
 
@@ -175,8 +180,8 @@ WHERE s.pu_id IS NOT NULL AND s.pu_lat IS NOT NULL AND s.pu_lon IS NOT NULL
 _LOCAL_SQL = f"""
 SELECT t.move_plan_id, cc.id AS price_chart_id, {haversine_sql('cc.latitude', 'cc.longitude', 't.lat', 't.lon')} AS miles
 FROM (SELECT move_plan_id,
-             CASE WHEN do_id IS NOT NULL THEN do_lat ELSE pu_lat END AS lat,
-             CASE WHEN do_id IS NOT NULL THEN do_lon ELSE pu_lon END AS lon FROM s) t, cc
+             CASE WHEN do_lat IS NOT NULL AND do_lon IS NOT NULL THEN do_lat ELSE pu_lat END AS lat,
+             CASE WHEN do_lat IS NOT NULL AND do_lon IS NOT NULL THEN do_lon ELSE pu_lon END AS lon FROM s) t, cc
 WHERE cc.local_moves AND t.lat IS NOT NULL AND t.lon IS NOT NULL AND cc.latitude IS NOT NULL
   AND cc.longitude IS NOT NULL AND cc.drop_off_mileage IS NOT NULL
   AND {haversine_sql('cc.latitude', 'cc.longitude', 't.lat', 't.lon')} <= CAST(cc.drop_off_mileage AS DOUBLE)

@@ -32,6 +32,7 @@ from haulbook.operators.reuse import kept, materialize
 from haulbook.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_dimension
 from haulbook.operators.stops import plan_stops
 from haulbook.plans import moveday
+from haulbook.plans.coverage import card_areas, is_local, nearest_city, serves
 from haulbook.plans.preparation import first_live_job, haul_of, resolve_coupon
 from haulbook.plans.ratecards import booked_load, net_capacity
 from haulbook.settings import MILES_PER_METRE, METRES_PER_MILE, MINIMUM_DISTANCE_STATES, ROLES
@@ -146,8 +147,8 @@ def _with_move_day(t: Tables, requests: DataFrame, ctx: DataFrame, options: Quot
     takes the adjustment's packing service (NULL without one) and its
     handling hours when above 0.
     """
-    if t.has("box_inventories"):
-        boxes = moveday.box_volume(moveday.plan_boxes(t.box_inventories, t.box_types))
+    if t.has("plan_boxes") or t.has("box_inventories"):
+        boxes = moveday.box_volume(moveday.moved_boxes(t))
         ctx = ctx.join(boxes.withColumnRenamed("box_cubic_feet", "_box_cf"), "move_plan_id", "left")
     else:
         ctx = ctx.withColumn("_box_cf", F.lit(None).cast("decimal(20,2)"))
@@ -359,7 +360,8 @@ def _chart_sites(t: Tables, whitelist=()) -> DataFrame:
         is_true(F.col("interstate_consult_only")).alias("interstate_consult_only"),
     )
     charts = t.price_charts.withColumnRenamed("id", "price_chart_id").drop("created_at", *RATE_COLUMNS)
-    return charts.join(movers, "mover_id")
+    # Cards are few: their depots' states are looked up here, not once per candidate.
+    return charts.join(movers, "mover_id").join(zip_states(t.addresses), F.col("zip") == F.col("_zip"), "left").drop("_zip")
 
 
 def candidate_pairs(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
@@ -415,146 +417,46 @@ def _deleted(cond: Column) -> Column:
 
 
 def _coverage(cands: DataFrame, t: Tables) -> DataFrame:
-    """Attach local, state or city coverage terms to each candidate (at most one)."""
-    keys = ["request_id", "price_chart_id"]
-    target_lat = F.coalesce(F.col("do.latitude"), F.col("pu.latitude"))
-    target_lon = F.when(F.col("do.latitude").isNotNull(), F.col("do.longitude")).otherwise(
-        F.col("pu.longitude")
-    )
-    local_d = great_circle_miles(F.col("latitude"), F.col("longitude"), target_lat, target_lon)
-    is_local = is_true(F.col("local_moves")) & is_true(local_d <= F.col("drop_off_mileage").cast("double"))
-    cands = cands.withColumn("_is_local", is_local)
-
-    locations = t.mover_locations
-    states = broadcast_dimension(
-        locations.filter(
-            (F.col("location_type") == "state") & (F.col("active") == F.lit(True))
-        ).select(
-            F.col("price_chart_id").alias("_lpc"),
-            F.col("id").alias("_lid"),
-            F.col("state_code").alias("_lstate"),
-            F.col("partially_active").alias("_lpartial"),
-            F.col("cents_per_cubic_foot").alias("_lcents"),
-            F.col("minimum_delivery_days").alias("_lmin"),
-            F.col("maximum_delivery_days").alias("_lmax"),
-            F.col("dedicated").alias("_lded"),
-            F.col("extra_fee").alias("_lfee"),
-            F.col("range").alias("_lrange"),
-        ),
-        t,
-        "mover_locations",
-    )
-    probe = cands.filter(~F.col("_is_local")).select(
-        *keys, F.col("do.state").alias("_do_state"), F.col("edo.state").alias("_edo_state")
-    )
-    state_hits = probe.join(
-        states,
-        (F.col("price_chart_id") == F.col("_lpc"))
-        & ((F.col("_lstate") == F.col("_do_state")) | (F.col("_lstate") == F.col("_edo_state"))),
-    )
-    full_row = F.struct(
-        F.when(F.col("_lstate") == F.col("_do_state"), F.lit(0)).otherwise(F.lit(1)).alias("o"),
-        F.col("_lid").alias("id"),
-        F.col("_lcents").alias("cents"),
-        F.col("_lmin").alias("min_days"),
-        F.col("_lmax").alias("max_days"),
-        F.col("_lded").alias("dedicated"),
-        F.col("_lfee").alias("extra_fee"),
-        F.col("_lrange").alias("range"),
-        F.col("_lpartial").alias("partial"),
-    )
-    state_cov = state_hits.groupBy(*keys).agg(
-        F.min(F.when(F.col("_lpartial") == F.lit(False), full_row)).alias("_full"),
-        F.bool_or(F.col("_lpartial") == F.lit(True)).alias("_has_partial"),
-    )
-    city_probe = (
-        state_cov.filter(F.col("_full").isNull() & is_true(F.col("_has_partial")))
-        .select(*keys)
-        .join(cands.select(*keys, "do", "edo"), keys)
-    )
-    cities = broadcast_dimension(
-        locations.filter(
-            (F.col("location_type") == "city") & (F.col("active") == F.lit(True))
-        ).select(
-            F.col("price_chart_id").alias("_cpc"),
-            F.col("id").alias("_cid"),
-            F.col("state_code").alias("_cstate"),
-            F.col("cents_per_cubic_foot").alias("_ccents"),
-            F.col("minimum_delivery_days").alias("_cmin"),
-            F.col("maximum_delivery_days").alias("_cmax"),
-            F.col("dedicated").alias("_cded"),
-            F.col("extra_fee").alias("_cfee"),
-            F.col("range").alias("_crange"),
-            F.col("partially_active").alias("_cpartial"),
-            F.col("latitude").alias("_clat"),
-            F.col("longitude").alias("_clon"),
-        ),
-        t,
-        "mover_locations",
-    )
-    city_d = great_circle_miles(F.col("_clat"), F.col("_clon"), F.col("do.latitude"), F.col("do.longitude"))
-    city_hits = (
-        city_probe.join(
-            cities,
-            (F.col("price_chart_id") == F.col("_cpc"))
-            & ((F.col("_cstate") == F.col("do.state")) | (F.col("_cstate") == F.col("edo.state"))),
-        )
-        .withColumn("_cd", city_d)
-        .filter(F.col("_cd") <= F.col("_crange").cast("double"))
-    )
-    city_cov = city_hits.groupBy(*keys).agg(
-        F.min(
-            F.struct(
-                F.col("_cd").alias("distance"),
-                F.coalesce(-F.col("_ccents"), F.lit(2**31)).alias("o"),
-                F.col("_cid").alias("id"),
-                F.col("_ccents").alias("cents"),
-                F.col("_cmin").alias("min_days"),
-                F.col("_cmax").alias("max_days"),
-                F.col("_cded").alias("dedicated"),
-                F.col("_cfee").alias("extra_fee"),
-                F.col("_crange").alias("range"),
-                F.col("_cpartial").alias("partial"),
-                F.col("_clat").alias("lat"),
-                F.col("_clon").alias("lon"),
-            )
-        ).alias("_city")
-    )
-    out = cands.join(state_cov, keys, "left").join(city_cov, keys, "left")
-    local, full, city = F.col("_is_local"), F.col("_full"), F.col("_city")
+    """Attach local, state or city coverage terms to each candidate (at most one).
+
+    A card's areas come along as one row, so no candidate is shuffled.  Without
+    local coverage, a state covered whole counts, the drop-off's before the
+    extra drop-off's, then the lowest id; else, in a state covered in part, the
+    nearest city area.
+    """
+    areas = broadcast_dimension(card_areas(t.mover_locations), t, "mover_locations")
+    out = cands.join(areas, "price_chart_id", "left").withColumn("_is_local", is_local())
+    near, states = F.col("_is_local"), F.filter("state_areas", serves)
+    whole = F.transform(F.filter(states, lambda a: a["partially_active"] == F.lit(False)), lambda a: F.struct(
+        F.when(a["state_code"] == F.col("do.state"), F.lit(0)).otherwise(F.lit(1)).alias("o"), a["id"].alias("id"), a.alias("area")
+    ))
+    in_part = F.exists(states, lambda a: is_true(a["partially_active"]))
+    out = out.withColumn("_state", F.when(~near, F.array_min(whole)["area"])).withColumn(
+        "_city", F.when(~near & F.col("_state").isNull() & is_true(in_part), nearest_city(F.col("city_areas")))
+    )
     kind = (
-        F.when(local, F.lit("local"))
-        .when(full.isNotNull(), F.lit("state"))
-        .when(city.isNotNull(), F.lit("city"))
+        F.when(near, F.lit("local")).when(F.col("_state").isNotNull(), F.lit("state")).when(F.col("_city").isNotNull(), F.lit("city"))
     )
 
-    def pick(local_value, field):
-        return (
-            F.when(local, local_value)
-            .when(full.isNotNull(), full[field])
-            .when(city.isNotNull(), city[field])
-        )
+    def pick(name: str, local: Column | None = None) -> Column:
+        area = F.coalesce(F.col(f"_state.{name}"), F.col(f"_city.area.{name}"))
+        return area if local is None else F.when(near, local).otherwise(area)
 
+    depot = (F.col("latitude"), F.col("longitude"))
     return out.select(
         *cands.columns,
         kind.alias("location_type"),
-        pick(F.lit(None).cast("bigint"), "id").alias("mover_location_id"),
-        pick(F.col("cents_per_cubic_foot"), "cents").alias("location_cents_per_cubic_foot"),
-        pick(F.lit(None).cast("int"), "min_days").alias("minimum_delivery_days"),
-        pick(F.lit(None).cast("int"), "max_days").alias("maximum_delivery_days"),
-        pick(F.lit(None).cast("boolean"), "dedicated").alias("dedicated"),
-        pick(F.lit(None).cast("decimal(12,2)"), "extra_fee").alias("extra_fee"),
-        pick(F.col("drop_off_mileage"), "range").alias("location_range"),
-        pick(F.lit(None).cast("boolean"), "partial").alias("partially_active"),
-        F.when(local, F.col("latitude")).when(full.isNull() & city.isNotNull(), city["lat"]).alias(
-            "location_latitude"
-        ),
-        F.when(local, F.col("longitude")).when(full.isNull() & city.isNotNull(), city["lon"]).alias(
-            "location_longitude"
-        ),
-        F.when(local, great_circle_miles(F.col("latitude"), F.col("longitude"), F.col("do.latitude"), F.col("do.longitude")))
-        .when(full.isNull() & city.isNotNull(), city["distance"])
-        .alias("location_distance"),
+        pick("id").alias("mover_location_id"),
+        pick("cents_per_cubic_foot", F.col("cents_per_cubic_foot")).alias("location_cents_per_cubic_foot"),
+        pick("minimum_delivery_days").alias("minimum_delivery_days"),
+        pick("maximum_delivery_days").alias("maximum_delivery_days"),
+        pick("dedicated").alias("dedicated"),
+        pick("extra_fee").alias("extra_fee"),
+        pick("range", F.col("drop_off_mileage")).alias("location_range"),
+        pick("partially_active").alias("partially_active"),
+        F.when(near, depot[0]).otherwise(F.col("_city.area.latitude")).alias("location_latitude"),
+        F.when(near, depot[1]).otherwise(F.col("_city.area.longitude")).alias("location_longitude"),
+        F.when(near, _miles(depot, _pos("do"))).otherwise(F.col("_city.miles")).alias("location_distance"),
     )
 
 
@@ -579,8 +481,6 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
     reasons are computed from.
     """
     cands = candidate_pairs(t, ctx, whitelist)
-    cands = cands.join(zip_states(t.addresses), F.col("zip") == F.col("_zip"), "left").drop("_zip")
-
     v = F.col("volume")
     pu_state = F.col("pu.state")
     within_volume = F.col("max_cubic_feet").isNull() | (v <= F.col("max_cubic_feet"))

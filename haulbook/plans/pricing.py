@@ -21,8 +21,10 @@ from haulbook.functions.money import dollars_from_cents
 from haulbook.functions.states import is_true
 from haulbook.operators.bands import band_totals
 from haulbook.operators.ledger import fold_ledger, ledger_entries
-from haulbook.operators.sizing import broadcast_dimension, broadcast_if_small
+from haulbook.operators.calendar import calendar_terms
+from haulbook.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_dimension, broadcast_if_small
 from haulbook.plans import matching, moveday
+from haulbook.plans.charges import PACK, UNPACK
 from haulbook.plans.ratecards import multiplier_of, slot_rate
 from haulbook.plans.funnels import distinct_logs
 from haulbook.settings import SOCIAL_DISCOUNT, QuoteOptions
@@ -157,29 +159,109 @@ def priced_items(t: Tables, c: DataFrame, options: QuoteOptions = QuoteOptions()
     return plain.unionByName(changed.withColumn("move_day_items", F.lit(True)), allowMissingColumns=True)
 
 
-def _item_handling(c: DataFrame, items: DataFrame, charges: DataFrame) -> DataFrame:
-    per_item = items.groupBy(*ITEM_KEYS, "inventory_item_id").agg(F.count(F.lit(1)).alias("_n"))
-    cost = (
-        c.select(*KEYS, *ITEM_KEYS)
-        .join(per_item, ITEM_KEYS)
-        .join(
-            broadcast_if_small(charges.select("price_chart_id", "inventory_item_id", "cost")),
-            ["price_chart_id", "inventory_item_id"],
-        )
+def priced_boxes(t: Tables, c: DataFrame) -> DataFrame:
+    """The boxes that move with each plan, keyed like :func:`priced_items`."""
+    plain = moveday.moved_boxes(t).withColumn("move_day_items", F.lit(False))
+    if not t.has("move_day_adjustments"):
+        return plain
+    adj = matching.move_day_adjustments_for(t, c.select("move_plan_id", "move_day_price"))
+    return plain.unionByName(moveday.adjusted_boxes(t, adj).withColumn("move_day_items", F.lit(True)))
+
+
+def _listed(things: DataFrame, kind: str, name: str, keys=ITEM_KEYS) -> DataFrame:
+    """Per key, the array `name` of (kind, quantity), one entry for each kind of thing."""
+    amounts = things.filter(F.col(kind).isNotNull()).groupBy(*keys, F.col(kind).alias("kind")).agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity")
     )
-    return cost.groupBy(*KEYS).agg(F.sum(F.col("cost") * F.col("_n")).alias("item_handling"))
+    return amounts.groupBy(*keys).agg(F.collect_list(F.struct("kind", "quantity")).alias(name))
 
 
-def _crating(c: DataFrame, items: DataFrame) -> DataFrame:
-    crated = items.filter(is_true(F.col("crating_required"))).select(*ITEM_KEYS, "cubic_feet")
-    joined = c.select(
-        *KEYS, *ITEM_KEYS, "cents_per_cubic_foot_of_crating", "minimum_cents_per_item_crated"
-    ).join(crated, ITEM_KEYS)
-    each = F.greatest(
-        F.col("cubic_feet") * _cents("cents_per_cubic_foot_of_crating"),
-        _cents("minimum_cents_per_item_crated"),
+def plan_load(t: Tables, c: DataFrame, options: QuoteOptions) -> DataFrame:
+    """What each plan's quotes are charged for, one row per plan and ``move_day_items``.
+
+    Arrays `items` and `boxes` (moved) of (kind, quantity), and `crated`, the
+    cubic feet of every item that needs a crate.
+    """
+    items = priced_items(t, c, options)
+    crated = items.filter(is_true(F.col("crating_required"))).groupBy(*ITEM_KEYS).agg(
+        F.collect_list(F.coalesce("cubic_feet", F.lit(Decimal(0)))).alias("crated")
     )
-    return joined.groupBy(*KEYS).agg(F.sum(each).alias("crating_cost"))
+    load = _listed(items.withColumn("quantity", F.lit(1)), "inventory_item_id", "items").join(crated, ITEM_KEYS, "full")
+    if not (t.has("plan_boxes") or t.has("box_inventories")):
+        return load.withColumn("boxes", F.lit(None).cast("array<struct<kind:bigint,quantity:bigint>>"))
+    return load.join(_listed(priced_boxes(t, c), "box_type_id", "boxes"), ITEM_KEYS, "full")
+
+
+def card_prices(t: Tables) -> DataFrame:
+    """Per rate card, maps from item and from box type to what the card charges for one of them.
+
+    Rows that charge for the same thing add up.  The maps hold catalogue
+    entries, so they are short.
+    """
+    if t.has("card_charges"):
+        charges = t.card_charges
+    else:
+        charges = t.item_handling_charges.withColumnRenamed("cost", "handling_cost").withColumns(
+            {"box_type_id": F.lit(None).cast("bigint")}
+            | {f"cents_for_{x}": F.lit(None).cast("int") for x in ("packing", "unpacking", "cardboard")}
+        )
+    summed = charges.groupBy("price_chart_id", "inventory_item_id", "box_type_id").agg(
+        F.sum("handling_cost").cast("decimal(20,2)").alias("handling"),
+        *[F.sum(dollars_from_cents(F.col(f"cents_for_{x}"))).cast("decimal(20,2)").alias(x) for x in ("packing", "unpacking", "cardboard")],
+    )
+    rates = F.struct("handling", "packing", "unpacking", "cardboard")
+    entries = lambda kind: F.map_from_entries(
+        F.collect_list(F.when(F.col(kind).isNotNull(), F.struct(F.col(kind).alias("key"), rates.alias("value"))))
+    )
+    return summed.groupBy("price_chart_id").agg(
+        entries("inventory_item_id").alias("item_prices"), entries("box_type_id").alias("box_prices")
+    )
+
+
+def _summed(amounts: Column) -> Column:
+    """The sum of an array of amounts; NULL ones are ignored, and without any other it is NULL."""
+    add = lambda total, x: F.when(x.isNull(), total).otherwise((F.coalesce(total, _zero()) + x).cast("decimal(20,2)"))
+    return F.aggregate(amounts, F.lit(None).cast("decimal(20,2)"), add)
+
+
+def charged_for(things: str, prices: str, rate: str) -> Column:
+    """The sum of quantity x rate over an array of things, by a card's map of prices."""
+    return _summed(F.transform(things, lambda x: (
+        x["quantity"].cast("decimal(12,0)") * F.try_element_at(prices, x["kind"])[rate]
+    ).cast("decimal(20,2)")))
+
+
+def with_charges(t: Tables, c: DataFrame, options: QuoteOptions) -> DataFrame:
+    """Add what each candidate's card charges for the plan's items and boxes.
+
+    Adds crating_cost, item_handling, box_handling, packed and unpacked (boxes
+    that move with the plan) and cardboard (boxes bought for it), all NULL when
+    the card charges for none of them.  A plan's things and a card's prices meet
+    on the candidate row; nothing is repeated per item.
+    """
+    c = c.join(plan_load(t, c, options), ITEM_KEYS, "left")
+    if t.has("plan_boxes"):
+        bought = t.plan_boxes.filter(is_true(F.col("is_purchase")) & (F.col("quantity") > 0))
+        c = c.join(_listed(bought, "box_type_id", "bought", ["move_plan_id"]), "move_plan_id", "left")
+    else:
+        c = c.withColumn("bought", F.lit(None).cast("array<struct<kind:bigint,quantity:bigint>>"))
+    charges = "card_charges" if t.has("card_charges") else "item_handling_charges"
+    c = c.join(broadcast_dimension(card_prices(t), t, charges), "price_chart_id", "left")
+    crate = lambda cf: F.greatest(cf * _cents("cents_per_cubic_foot_of_crating"), _cents("minimum_cents_per_item_crated"))
+    return c.withColumns({
+        "crating_cost": _summed(F.transform("crated", lambda cf: crate(cf).cast("decimal(20,2)"))),
+        "item_handling": charged_for("items", "item_prices", "handling"),
+        "box_handling": charged_for("boxes", "box_prices", "handling"),
+        "packed": charged_for("boxes", "box_prices", "packing"),
+        "unpacked": charged_for("boxes", "box_prices", "unpacking"),
+        "cardboard": charged_for("bought", "box_prices", "cardboard"),
+    }).drop("items", "boxes", "crated", "bought", "item_prices", "box_prices")
+
+
+def delivery_fee(options: QuoteOptions) -> Column:
+    """The card's fee for delivering boxes on the weekday of the box date; Tuesdays cost Thursday's."""
+    days = ["sunday", "monday", "tuesday" if options.tuesday_box_fee_fix else "thursday", "wednesday", "thursday", "friday", "saturday"]
+    return F.coalesce(F.element_at(F.array(*[F.col(f"box_delivery_fee_{d}") for d in days]), F.dayofweek("box_date")), _zero())
 
 
 def _tiers(c: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -234,13 +316,10 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     """Itemised quote per eligible candidate, with discounts, adjustments, shares and rank."""
     c = eligible.join(broadcast_dimension(matching.card_rates(t), t, "price_charts"), "price_chart_id")
     c = c.join(route_miles(c, t.route_distances), KEYS, "left")
-    items = priced_items(t, c, options)
-    c = c.join(_crating(c, items), KEYS, "left")
-    # Optional card inputs: an absent table contributes nothing, so its join is skipped.
-    if t.has("item_handling_charges"):
-        c = c.join(_item_handling(c, items, t.item_handling_charges), KEYS, "left")
-    else:
-        c = c.withColumn("item_handling", F.lit(None).cast("decimal(20,2)"))
+    c = with_charges(t, c, options)
+    small = t.rows("daily_adjustments") <= DEFAULT_BROADCAST_ROWS
+    c = calendar_terms(c, t.daily_adjustments, "price_chart_id", "box_date", prefix="_box_", broadcast=small)
+    # An absent table contributes nothing, so its join is skipped.
     if t.has("volume_tiers"):
         c = c.join(_tiers(c, t.volume_tiers), KEYS, "left")
     else:
@@ -267,7 +346,7 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
 
     moving = _money(
         (v * big_l * k + v * _cents("cents_per_cubic_foot_per_flight_of_stairs") * stairs
-         + F.coalesce(F.col("item_handling"), _zero())) * r
+         + F.coalesce(F.col("item_handling"), _zero()) + F.coalesce(F.col("box_handling"), _zero())) * r
     )
     long_part = F.when(local, _zero()).otherwise(
         (v + t_long) * big_d
@@ -300,9 +379,15 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
     # Eligibility used the plan's follow-up service; move-day pricing charges the day's.
     f, i = F.col("priced_follow_up_service"), F.col("initial_service")
     flat = F.when(f.isin(1, 2) | i.isin(1, 2), F.col("packing_flat_fee")).otherwise(_zero())
-    # Boxes are not part of the inventory tables, so per-box packing is nil.
-    packing = _money((_zero() + _zero() + flat) * r)
-    cardboard = _zero().cast("decimal(20,2)")
+    # The follow-up service decides over the initial one whether boxes are packed.
+    packed = F.when(is_true((f == PACK) | ((i == PACK) & (f != UNPACK))), F.col("packed"))
+    unpacked = F.when(is_true((f == UNPACK) | (i == UNPACK)), F.col("unpacked"))
+    packing = _money((F.coalesce(packed, _zero()) + F.coalesce(unpacked, _zero()) + flat) * r)
+    box_rate = slot_rate(F.col("slot"), F.col("_box_balancing_rate_primary"), F.col("_box_balancing_rate_secondary"))
+    cardboard = F.when(
+        F.col("box_date").isNotNull() & F.col("cardboard").isNotNull(),
+        _money((F.col("cardboard") + delivery_fee(options)) * F.coalesce(multiplier_of(box_rate), F.lit(Decimal(1)))),
+    ).otherwise(_zero()).cast("decimal(20,2)")
     shortfall_local = F.when(
         F.col("minimum_local_cubic_feet") > v, F.col("minimum_local_cubic_feet") - v
     ).otherwise(_zero())

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from haulbook.plans import matching, pricing
+from haulbook.plans import charges, matching, pricing
+from haulbook.settings import QuoteOptions
+from haulbook.sources.tables import Tables
 from tests.builders import tables, worked_quote_rows
 
 
@@ -48,6 +51,56 @@ def test_worked_local_quote(spark):
     assert q.rank_no == 1
 
 
+BOXES = [
+    dict(id=1, move_plan_id=1, box_type_id=1, cubic_feet=D("1.50"), is_purchase=False, quantity=10),
+    dict(id=2, move_plan_id=1, box_type_id=1, cubic_feet=D("1.50"), is_purchase=False, quantity=2),
+    dict(id=3, move_plan_id=1, box_type_id=2, cubic_feet=D("3.00"), is_purchase=False, quantity=None),
+    dict(id=4, move_plan_id=1, box_type_id=2, cubic_feet=D("3.00"), is_purchase=True, quantity=4),
+]
+CHARGES = [
+    dict(id=1, price_chart_id=10, box_type_id=1, cents_for_cardboard=300, cents_for_packing=500, cents_for_unpacking=200),
+    dict(id=2, price_chart_id=10, box_type_id=2, cents_for_cardboard=400, cents_for_packing=900, cents_for_unpacking=900),
+    dict(id=3, price_chart_id=10, box_type_id=1, handling_cost=D("1.00")),
+    dict(id=4, price_chart_id=10, inventory_item_id=101, handling_cost=D("25.00")),
+]
+
+
+@pytest.mark.parametrize("fix, fee", [(False, D("40.00")), (True, D("7.00"))])
+def test_boxes_add_volume_and_charges(spark, fix, fee):
+    rows = worked_quote_rows()
+    # Boxes come on Tuesday, 26 May.
+    plan = dict(rows["move_plans"][0], box_delivery_date=dt.date(2020, 5, 26))
+    card = dict(rows["price_charts"][0], box_delivery_fee_tuesday=D("7.00"), box_delivery_fee_thursday=D("40.00"))
+    t = tables(spark, **dict(rows, move_plans=[plan], price_charts=[card], plan_boxes=BOXES, card_charges=CHARGES))
+    options = QuoteOptions(tuesday_box_fee_fix=fix)
+    ctx, _, quotes = pricing.quote_movers(t, matching.requests_for_all_plans(t.move_plans), options)
+    assert ctx.first().volume == D("318.00")  # 300 and 12 boxes of 1.5
+    q = quotes.first()
+    # (318 x 1.50 + 318 x 0.10 x 2 flights + 25 for the sofa + 12 x 1 for boxes) x 1.10
+    assert q.moving_cost == D("635.36")
+    # (12 x 5 packed + 30 flat) x 1.10, then (4 x 4 + the fee) x 1.10
+    assert q.packing_cost == D("99.00")
+    assert q.cardboard_cost == (16 + fee) * D("1.10")
+
+
+def test_quotes_of_booked_cards_agree_with_the_charges_of_jobs(spark):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    _, _, quotes = pricing.quote_movers(t, matching.requests_for_all_plans(t.move_plans))
+    booked = t.jobs.select(F.col("id").alias("job_id"), "move_plan_id", "price_chart_id")
+    own = quotes.select("move_plan_id", "price_chart_id", F.col("packing_cost").alias("packed"), F.col("cardboard_cost").alias("bought"),
+                        F.coalesce("item_handling", F.lit(0)).alias("items"), F.coalesce("box_handling", F.lit(0)).alias("boxes"))
+    jobs = (
+        booked.join(own, ["move_plan_id", "price_chart_id"])
+        .join(charges.packing_cost(t.jobs, t.move_plans, t.price_charts, t.plan_boxes, t.card_charges, t.daily_adjustments), "job_id")
+        .join(charges.cardboard_cost(t.jobs, t.move_plans, t.price_charts, t.plan_boxes, t.card_charges, t.daily_adjustments), "job_id")
+        .join(charges.handling_charges(t.jobs, t.move_plans, t.price_charts, t.plan_items, t.plan_boxes, t.card_charges), "job_id")
+        .collect()
+    )
+    assert jobs and any(j.packing_cost for j in jobs)
+    for j in jobs:
+        assert (j.packed, j.bought, j["items"], j.boxes) == (j.packing_cost, j.cardboard_cost, j.item_handling, j.box_handling), j
+
+
 def test_estimate_shares_keep_the_requested_discount_out(spark):
     _, _, _, quotes = _quote(spark, for_estimate=True)
     q = quotes.first()
@@ -203,8 +256,6 @@ def test_move_day_removal_takes_every_match_unless_told_otherwise(spark, only_co
     """One sofa added and one removed: the marketplace's rule removes both, the option one."""
     import json
 
-    from haulbook.settings import QuoteOptions
-
     # Made up for the test.
     adjustment = dict(id=82, move_plan_id=1, item_json=json.dumps(
         [{"item_id": 101, "amount_changed": 1, "group_id": 1, "room_id": 1},
