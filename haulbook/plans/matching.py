@@ -507,13 +507,19 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         & (F.col("local_consult_only") == False)
         & (F.col("minimum_job_distance").cast("double") >= short_base)
     )
-    # Rounds one and two feed several branches (their failures, coverage
-    # probes and the next round), so each is computed once and kept.
+    # Rounds one and two feed several branches (their failures and the next
+    # round), so each is computed once and kept.  The first sees every pair in
+    # range and keeps ids only; the survivors take up their request and card again.
     first = kept(
         cands.withColumn("failed_stage", _first_failed([(2, ~is_true(licensed)), (3, _deleted(too_short))]))
+        .select(*OUTCOME_COLUMNS, "distance_to_pu")
     )
     outcomes = [first.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS)]
-    passed = first.filter(F.col("failed_stage").isNull()).drop("failed_stage", "zip_state")
+    sites = broadcast_dimension(_chart_sites(t, whitelist).drop("_visible", "zip_state"), t, "price_charts")
+    passed = (
+        first.filter(F.col("failed_stage").isNull()).select("request_id", "price_chart_id", "distance_to_pu")
+        .join(ctx, "request_id").join(sites, "price_chart_id")
+    )
 
     covered = _coverage(passed, t)
     epu_far = F.col("extra_pick_up_enabled") & (_miles(_pos("epu"), wh) > F.col("range").cast("double"))

@@ -8,7 +8,7 @@ import duckdb
 
 from haulbook.sources.schemas import TABLES
 
-TABLE_NAMES = (*TABLES[:12], "plan_boxes", "card_charges")
+TABLE_NAMES = (*TABLES[:12], "plan_boxes", "card_charges", "route_distances")
 
 
 def _norm(value):
