@@ -88,6 +88,21 @@ def requests_for_all_plans(
     )
 
 
+def requests_by_public_id(queue: DataFrame, plans: DataFrame) -> DataFrame:
+    """Requests that name their plan by its public id (`plan_uuid`), with the plan's own id instead.
+
+    All other columns are those of REQUEST_DDL.  Requests for unknown plans have
+    no row; a public id that several plans share means the lowest plan id.
+    """
+    ids = plans.filter("uuid IS NOT NULL").groupBy(F.col("uuid").alias("plan_uuid")).agg(F.min("id").alias("move_plan_id"))
+    return queue.join(ids, "plan_uuid").drop("plan_uuid")
+
+
+def partner_movers(whitelists: DataFrame) -> DataFrame:
+    """Per partner site, the hidden movers it shows all the same."""
+    return whitelists.groupBy("white_label_id").agg(F.collect_set("mover_id").alias("partner_movers"))
+
+
 def _pos(prefix: str) -> tuple[Column, Column]:
     return F.col(f"{prefix}.latitude"), F.col(f"{prefix}.longitude")
 
@@ -237,6 +252,11 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
         .join(coupon, "move_plan_id", "left")
         .join(items, "move_plan_id", "left")
     )
+    if t.has("white_label_whitelists"):
+        shown = broadcast_dimension(partner_movers(t.white_label_whitelists), t, "white_label_whitelists")
+        ctx = ctx.join(shown, "white_label_id", "left")
+    else:
+        ctx = ctx.withColumn("partner_movers", F.lit(None).cast("array<bigint>"))
     ctx, fact = _with_move_day(t, requests, ctx, options)
     flights = F.aggregate(
         F.array(*[fact(f"{p}_flights") for _, p in ROLES]),
@@ -262,6 +282,7 @@ def request_context(t: Tables, requests: DataFrame, options: QuoteOptions = Quot
         "move_plan_id",
         is_true(F.col("for_estimate")).alias("for_estimate"),
         "mover_ids",
+        "partner_movers",
         F.coalesce(F.col("reschedule_date"), F.col("_plan_move_date")).alias("move_date"),
         move_time.alias("move_time"),
         requested_slot(move_time).alias("slot"),
@@ -356,6 +377,7 @@ def _chart_sites(t: Tables, whitelist=()) -> DataFrame:
             (F.col("marketplace_status") == "live")
             & is_true((F.col("is_hidden") == F.lit(False)) | F.col("id").isin(*whitelist))
         ).alias("_visible"),
+        is_true(F.col("marketplace_status") == "live").alias("_live"),
         is_true(F.col("local_consult_only")).alias("local_consult_only"),
         is_true(F.col("interstate_consult_only")).alias("interstate_consult_only"),
     )
@@ -399,10 +421,11 @@ def candidate_pairs(t: Tables, ctx: DataFrame, whitelist=()) -> DataFrame:
         F.col("distance_to_pu") <= F.col("range").cast("double")
     )
     pairs = general.drop("_site_lat", "_site_lon", "_radius").unionByName(pinned)
-    allowed = (F.col("_visible") | F.col("for_estimate")) & (
+    partners = F.col("_live") & is_true(F.array_contains("partner_movers", F.col("mover_id")))
+    allowed = (F.col("_visible") | F.col("for_estimate") | partners) & (
         F.col("mover_ids").isNull() | F.array_contains(F.col("mover_ids"), F.col("mover_id"))
     )
-    return pairs.filter(allowed).drop("_lat", "_lon", "_visible")
+    return pairs.filter(allowed).drop("_lat", "_lon", "_visible", "_live")
 
 
 def _authorised_in(state: Column) -> Column:
@@ -515,7 +538,7 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         .select(*OUTCOME_COLUMNS, "distance_to_pu")
     )
     outcomes = [first.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS)]
-    sites = broadcast_dimension(_chart_sites(t, whitelist).drop("_visible", "zip_state"), t, "price_charts")
+    sites = broadcast_dimension(_chart_sites(t, whitelist).drop("_visible", "_live", "zip_state"), t, "price_charts")
     passed = (
         first.filter(F.col("failed_stage").isNull()).select("request_id", "price_chart_id", "distance_to_pu")
         .join(ctx, "request_id").join(sites, "price_chart_id")
@@ -644,23 +667,23 @@ def rejection_reasons(t: Tables, ctx: DataFrame, outcome: DataFrame, whitelist=(
         F.count_if(F.col("failed_stage").isNull()).alias("_ok"),
         F.max("failed_stage").alias("_stage"),
     )
-    sites = _chart_sites(t, whitelist).select("mover_id", "_visible").distinct()
+    sites = _chart_sites(t, whitelist).select("mover_id", "_visible", "_live").distinct()
     visible_ids = sites.filter(F.col("_visible")).select("mover_id")
     any_visible = visible_ids.limit(1).count() > 0
     listed = (
         ctx.filter(F.col("mover_ids").isNotNull())
-        .select("request_id", "for_estimate", F.explode("mover_ids").alias("mover_id"))
+        .select("request_id", "for_estimate", "partner_movers", F.explode("mover_ids").alias("mover_id"))
         .join(broadcast_dimension(sites, t, "price_charts"), "mover_id")
-        .filter(F.col("_visible") | F.col("for_estimate"))
+        .filter(F.col("_visible") | F.col("for_estimate") | (F.col("_live") & is_true(F.array_contains("partner_movers", F.col("mover_id")))))
         .groupBy("request_id")
         .agg(F.count(F.lit(1)).alias("_listed"))
     )
-    base = ctx.select("request_id", "move_plan_id", "mover_ids", "for_estimate", "haul").join(
+    base = ctx.select("request_id", "move_plan_id", "mover_ids", "partner_movers", "for_estimate", "haul").join(
         per_request, "request_id", "left"
     ).join(listed, "request_id", "left")
     has_visible = (
         F.when(F.col("mover_ids").isNotNull(), F.coalesce(F.col("_listed"), F.lit(0)) > 0)
-        .when(F.col("for_estimate"), F.lit(True))
+        .when(F.col("for_estimate") | F.col("partner_movers").isNotNull(), F.lit(True))
         .otherwise(F.lit(any_visible))
     )
     stage = (

@@ -617,15 +617,36 @@ def quote_movers(t: Tables, requests: DataFrame, options: QuoteOptions = QuoteOp
     return ctx, outcome, quotes
 
 
-def quote_table(quotes: DataFrame) -> DataFrame:
+def quote_table(quotes: DataFrame, more=()) -> DataFrame:
     money = {"subtotal", "adjustment_before", "mover_special_discount", "twitter_discount",
              "facebook_discount", "requested_discount", "coupon_discount", "total",
              "total_adjustments", "mover_cut", "platform_fee"}
     return quotes.select(
-        *[F.col(c).cast("decimal(24,4)").alias(c) if c in money else F.col(c) for c in QUOTE_COLUMNS]
+        *[F.col(c).cast("decimal(24,4)").alias(c) if c in money else F.col(c) for c in QUOTE_COLUMNS], *more
     )
 
 
+SERVICES = [
+    "extra_stop_enabled", "packing", "unpacking", "box_delivery", "piano", "storage", "crating", "disassembly_assembly",
+    "wall_dismounting", "storage_in_transit", "warehousing", "range", "drop_off_mileage", "box_delivery_range",
+]
+
+
+def answer_requests(t: Tables, queue: DataFrame, options: QuoteOptions = QuoteOptions()) -> DataFrame:
+    """Every quote for a queue of requests by public plan id.
+
+    Besides the columns of :func:`quote_table`: the dates asked for, the card's
+    services and reach, its local rate, and where its depot and the area it
+    delivers to lie.  Partner sites also show the hidden movers on their list.
+    """
+    _, _, quotes = quote_movers(t, matching.requests_by_public_id(queue, t.move_plans), options)
+    more = [
+        "move_date", "slot", "sit_date", "box_date", *SERVICES, F.col("cents_per_cubic_foot").alias("local_cents_per_cubic_foot"),
+        F.col("latitude").alias("depot_latitude"), F.col("longitude").alias("depot_longitude"), "location_latitude", "location_longitude",
+    ]
+    return quote_table(quotes, more)
+
+
 def quote_summary(ctx: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per request: how many movers can quote it, and the lowest total (NULL when none)."""
     per = quotes.groupBy("request_id").agg(

@@ -141,6 +141,8 @@ DDL = {
     "inventory_items": "id BIGINT, name STRING, cubic_feet DECIMAL(10,2), is_user_generated BOOLEAN",
     "box_types": "id BIGINT, name STRING, cubic_feet DECIMAL(10,2)",
     "box_inventories": "id BIGINT, move_plan_id BIGINT, box_type_id BIGINT, quantity INT",
+    # Optional: hidden movers that a partner site shows.
+    "white_label_whitelists": "white_label_id BIGINT, mover_id BIGINT",
     # Optional account table: one row per user with the service they signed up through.
     "users": "id BIGINT, created_at TIMESTAMP_NTZ, provider STRING",
 }

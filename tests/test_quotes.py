@@ -265,3 +265,22 @@ def test_move_day_removal_takes_every_match_unless_told_otherwise(spark, only_co
     _, _, quotes = pricing.quote_movers(t, requests, QuoteOptions(remove_only_changed_count=only_count))
     # Without sofas: (50 x 1.50 + 50 x 0.10 x 2 flights) x 1.10; with one: as planned.
     assert quotes.first().moving_cost == moving
+
+
+def test_partner_sites_show_their_own_hidden_movers(spark):
+    """Two partners and the marketplace ask by public id; only one partner lists the hidden mover."""
+    rows = worked_quote_rows()
+    plans, others = [], {"addresses": [], "plan_items": []}
+    for i, partner in enumerate([7, 8, None], 1):
+        plans.append(dict(rows["move_plans"][0], id=i, uuid=f"u-{i}", white_label_id=partner))
+        for name, found in others.items():
+            found += [dict(r, id=r["id"] + 100 * i, move_plan_id=i) for r in rows[name]]
+    hidden = [dict(rows["movers"][0], is_hidden=True)]
+    t = tables(spark, **dict(rows, jobs=[], movers=hidden, move_plans=plans, **others,
+                             white_label_whitelists=[dict(white_label_id=7, mover_id=1), dict(white_label_id=8, mover_id=2)]))
+    queue = matching.requests_for_all_plans(t.move_plans).drop("move_plan_id").withColumn(
+        "plan_uuid", F.concat(F.lit("u-"), F.col("request_id"))
+    ).withColumn("reschedule_date", F.lit(dt.date(2020, 6, 9)))
+    asked = queue.unionByName(queue.limit(1).withColumn("plan_uuid", F.lit("unknown")))
+    got = pricing.answer_requests(t, asked).collect()
+    assert [(q.request_id, q.mover_id, q.move_date, q.packing) for q in got] == [(1, 1, dt.date(2020, 6, 9), True)]
