@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.states import audited_job, payable_job
@@ -117,6 +117,84 @@ def run_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return status_snapshot(t.jobs, t.move_plans, t.estimates, t.payment_entries, SNAPSHOT_DAY)
 
 
+HISTORY_START, HISTORY_END = dt.date(2015, 1, 1), dt.date(2020, 12, 31)
+STATUSES = ("1-future_pending", "2-pending_at_date", "3-charged", "4-completed", "5-paid")
+
+
+def status_history(
+    jobs: DataFrame, plans: DataFrame, estimates: DataFrame, payments: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """The status snapshot of every day from ``first`` to ``last``, in one pass.
+
+    A booking moves only forward through the statuses, so it holds each one for
+    a span of days.  Spans add to their status where they begin and take away
+    where they end; running sums of these daily changes give every day's rows.
+    The changes are at most one row per day and status, however many bookings
+    there are.
+    """
+    paid = (
+        payments.filter((F.col("chargeable_type") == "MovePlan") & F.col("payment_id").isNotNull() & (F.col("updated_at") > F.col("created_at")))
+        .groupBy(F.col("chargeable_id").alias("move_plan_id")).agg(F.min(F.to_date("updated_at")).alias("_paid_on"))
+    )
+    after = F.lit(last + dt.timedelta(days=1))
+    reached = [
+        F.lit(first), F.to_date("job_created_at"), F.date_sub("move_date", 2), F.col("move_date"), F.col("_paid_on"), after
+    ]
+    spans = F.array(*[
+        F.struct(
+            F.lit(status).alias("status"), F.greatest(F.coalesce(reached[i], after), F.lit(first)).alias("begin"),
+            F.least(*reached[i + 1:], after).alias("end"),
+        )
+        for i, status in enumerate(STATUSES)
+    ])
+    value, share = F.col("_sum_total"), _mover_share(F.col("_sum_total"), F.col("estimate_commission_rate"))
+    amounts = {
+        "plans": F.col("_n_est"), "value": value, "values": value.isNotNull().cast("int"),
+        "share": share, "shares": share.isNotNull().cast("int"),
+    }
+    held = (
+        _plan_jobs(jobs, plans, estimates, audited_job()).join(paid, "move_plan_id", "left")
+        .select(*[a.alias(name) for name, a in amounts.items()], F.inline(F.filter(spans, lambda s: s["begin"] < s["end"])))
+    )
+    ends = F.array(F.struct(F.col("begin").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("sign")))
+    changes = held.select("status", *amounts, F.inline(ends)).groupBy("day", "status").agg(
+        *[F.sum(F.col(name) * F.col("sign")).cast("decimal(38,6)").alias(name) for name in amounts]
+    )
+    days = jobs.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    days = days.select("day", F.explode(F.array(*[F.lit(s) for s in STATUSES])).alias("status"))
+    until = Window.partitionBy("status").orderBy("day")
+    running = days.join(changes, ["day", "status"], "left").select(
+        "day", "status", *[F.sum(name).over(until).cast("decimal(38,6)").alias(name) for name in amounts]
+    )
+    return running.filter("plans > 0").select(
+        "day", "status", F.col("plans").cast("bigint").alias("num_plans"),
+        F.when(F.col("values") > 0, F.round("value", 2)).cast("decimal(38,2)").alias("total"),
+        F.when(F.col("shares") > 0, F.col("share")).cast("double").alias("mover_cut"),
+    )
+
+
+STATUS_HISTORY_SQL = f"""
+WITH paid AS (SELECT chargeable_id AS plan_id, min(CAST(updated_at AS DATE)) AS paid_on FROM payment_entries
+              WHERE chargeable_type = 'MovePlan' AND payment_id IS NOT NULL AND updated_at > created_at GROUP BY 1),
+booked AS (
+  SELECT e.total, e.total * (1 - p.estimate_commission_rate * CAST(0.01 AS DECIMAL(3,2))) AS share, p.move_date,
+         CAST(j.created_at AS DATE) AS created, paid_on
+  FROM jobs j JOIN move_plans p ON p.id = j.move_plan_id JOIN estimates e ON e.move_plan_id = p.id LEFT JOIN paid ON plan_id = p.id
+  WHERE j.mover_state NOT IN ('declined', 'cancelled_pending', 'cancelled_acknowledged', 'new')
+    AND j.user_state NOT IN ('reserved_cancelled', 'reserved', 'cancelled')),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{HISTORY_START}', DATE '{HISTORY_END}' + 1, INTERVAL 1 DAY) r(d))
+SELECT day, CASE WHEN paid_on <= day THEN '5-paid' WHEN move_date <= day THEN '4-completed' WHEN move_date <= day + 2 THEN '3-charged'
+                 WHEN created <= day THEN '2-pending_at_date' ELSE '1-future_pending' END AS status,
+       count(*) AS num_plans, CAST(round(sum(total), 2) AS DECIMAL(38,2)) AS total, CAST(sum(share) AS DOUBLE) AS mover_cut
+FROM days, booked GROUP BY 1, 2
+"""
+
+
+def run_status_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return status_history(t.jobs, t.move_plans, t.estimates, t.payment_entries, HISTORY_START, HISTORY_END)
+
+
 def lifecycle_audit(
     jobs: DataFrame,
     plans: DataFrame,

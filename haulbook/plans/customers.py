@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbook.operators.medians import grouped_median
 from haulbook.settings import ORDINALS
 from haulbook.sources.tables import Tables
 
@@ -145,3 +146,46 @@ GROUP BY provider
 def run_signups_by_provider(spark: SparkSession, root: str) -> DataFrame:
     """Sign-ups per provider from the users table stored with the tables (empty without one)."""
     return signups_by_provider(Tables(spark, root).users)
+
+
+# ---------------------------------------------------------------- cohorts
+DAY_MICROS = 86_400_000_000
+
+
+def _micros_of_day(moment: str) -> Column:
+    seconds = F.hour(moment) * 3600 + F.minute(moment) * 60
+    return seconds.cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(moment)) * 1_000_000).cast("bigint")
+
+
+def signup_cohorts(users: DataFrame, plans: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per sign-up month and provider: how many accounts plan, book and come back, and the median days to the first booking.
+
+    Each account's plans and jobs are summed up first, so accounts meet one row.
+    """
+    booked = jobs.groupBy("move_plan_id").agg(F.min("created_at").alias("booked_at"))
+    owned = plans.select(F.col("id").alias("move_plan_id"), "user_id").join(booked, "move_plan_id", "left").groupBy("user_id").agg(
+        F.count("booked_at").alias("bookings"), F.min("booked_at").alias("booked_at")
+    )
+    waited = F.datediff("booked_at", "created_at").cast("bigint") * DAY_MICROS + _micros_of_day("booked_at") - _micros_of_day("created_at")
+    keys = ["signup_month", "provider"]
+    accounts = users.join(owned, F.col("id") == F.col("user_id"), "left").select(
+        F.trunc("created_at", "month").alias("signup_month"), "provider", "user_id", "bookings", waited.alias("waited")
+    )
+    counts = accounts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("user_id").alias("planned"),
+        F.count_if(F.col("bookings") >= 1).alias("booked"), F.count_if(F.col("bookings") >= 2).alias("returned"),
+    ).alias("c")
+    waits = grouped_median(accounts, keys, "waited", DAY_MICROS).alias("w")
+    same = (F.col("c.signup_month") == F.col("w.signup_month")) & F.col("c.provider").eqNullSafe(F.col("w.provider"))
+    return counts.join(waits, same, "left").select("c.*", (F.col("median") / DAY_MICROS).alias("days_to_booking"))
+
+
+SIGNUP_COHORTS_SQL = """
+WITH booked AS (SELECT move_plan_id, min(created_at) AS booked_at FROM jobs GROUP BY 1),
+owned AS (SELECT user_id, count(booked_at) AS bookings, min(booked_at) AS booked_at
+          FROM move_plans p LEFT JOIN booked ON move_plan_id = p.id GROUP BY 1)
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS signup_month, provider, count(*) AS accounts, count(user_id) AS planned,
+       count(*) FILTER (WHERE bookings >= 1) AS booked, count(*) FILTER (WHERE bookings >= 2) AS returned,
+       median(date_diff('microsecond', created_at, booked_at) / 86400000000.0::DOUBLE) AS days_to_booking
+FROM users LEFT JOIN owned ON user_id = users.id GROUP BY 1, 2
+"""

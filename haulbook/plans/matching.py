@@ -439,7 +439,7 @@ def _deleted(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _coverage(cands: DataFrame, t: Tables) -> DataFrame:
+def with_coverage(cands: DataFrame, t: Tables) -> DataFrame:
     """Attach local, state or city coverage terms to each candidate (at most one).
 
     A card's areas come along as one row, so no candidate is shuffled.  Without
@@ -493,7 +493,15 @@ def _first_failed(checks) -> Column:
 OUTCOME_COLUMNS = ["request_id", "price_chart_id", "mover_id", "failed_stage"]
 
 
-def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFrame, DataFrame]:
+def on_each_day(served: DataFrame, days: int) -> DataFrame:
+    """Offer each candidate on `days` days from its move date; each day is a request with the next id."""
+    day = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_day")
+    return served.select("*", day).withColumns({
+        "request_id": F.col("request_id") + F.col("_day"), "move_date": F.date_add("move_date", F.col("_day")),
+    })
+
+
+def staged_candidates(t: Tables, ctx: DataFrame, whitelist=(), days: int = 1) -> tuple[DataFrame, DataFrame]:
     """Return (eligible candidates with all their terms, outcome of every candidate).
 
     Rules run in three rounds, each on the survivors of the one before: the
@@ -502,6 +510,10 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
     candidate leaves a round tagged with the first stage it failed, into a
     narrow outcome frame (request, card, mover, stage) that the rejection
     reasons are computed from.
+
+    Only the last round depends on the move date.  With `days` above 1 it runs
+    for each of that many days, on what the other rounds left once; the ids
+    after each request's must then be free.
     """
     cands = candidate_pairs(t, ctx, whitelist)
     v = F.col("volume")
@@ -544,7 +556,7 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
         .join(ctx, "request_id").join(sites, "price_chart_id")
     )
 
-    covered = _coverage(passed, t)
+    covered = with_coverage(passed, t)
     epu_far = F.col("extra_pick_up_enabled") & (_miles(_pos("epu"), wh) > F.col("range").cast("double"))
     kind = F.col("location_type")
     edo_far = F.when(kind == "local", _miles(wh, _pos("edo")) > F.col("drop_off_mileage").cast("double")).when(
@@ -592,6 +604,8 @@ def staged_candidates(t: Tables, ctx: DataFrame, whitelist=()) -> tuple[DataFram
     second = kept(covered.withColumn("failed_stage", _first_failed(service_checks)))
     outcomes.append(second.filter(F.col("failed_stage").isNotNull()).select(*OUTCOME_COLUMNS))
     served = second.filter(F.col("failed_stage").isNull()).drop("failed_stage")
+    if days > 1:
+        served = on_each_day(served, days)
 
     # Calendar: rates from the candidate's own card on the move date; capacity
     # from the mover's newest card when the candidate is the pinned card.

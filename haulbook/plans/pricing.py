@@ -289,7 +289,7 @@ def _specials(c: DataFrame, specials: DataFrame) -> DataFrame:
     return broadcast_if_small(per_chart)
 
 
-def _requested(logs: DataFrame) -> DataFrame:
+def requested_discounts(logs: DataFrame) -> DataFrame:
     asked = distinct_logs(logs).filter(
         (F.col("discount_request_rejected") == F.lit(False)) & (F.col("discount_amount") < 0)
     )
@@ -469,7 +469,7 @@ def price_quotes(t: Tables, eligible: DataFrame, options: QuoteOptions = QuoteOp
             "facebook_discount": F.when(F.col("shared_on_facebook"), -social).otherwise(_zero()),
         }
     )
-    sp = sp.join(_requested(t.estimate_logs), ["move_plan_id", "mover_id"], "left").withColumn(
+    sp = sp.join(requested_discounts(t.estimate_logs), ["move_plan_id", "mover_id"], "left").withColumn(
         "requested_discount", F.coalesce(F.col("_requested"), _zero())
     )
     if t.has("coupons"):
@@ -647,6 +647,28 @@ def answer_requests(t: Tables, queue: DataFrame, options: QuoteOptions = QuoteOp
     return quote_table(quotes, more)
 
 
+def quote_flexible_dates(t: Tables, days: int = 7, options: QuoteOptions = QuoteOptions()) -> DataFrame:
+    """Every plan's quotes on each of the `days` days from its move date, matched once for all of them.
+
+    One row per plan, day and mover, ranked within the day.  `cheapest_day`
+    marks the first day with the plan's lowest total, and `saving` is what the
+    mover asks less than on the planned day (NULL if it can't serve that).
+    Storage and box dates stay as planned.
+    """
+    requests = matching.requests_for_all_plans(t.move_plans.filter("move_date IS NOT NULL"))
+    requests = requests.withColumn("request_id", F.col("request_id") * days)
+    ctx = matching.materialize(matching.request_context(t, requests, options), "quote_requests")
+    eligible, _ = matching.staged_candidates(t, ctx, days=days)
+    quotes = price_quotes(t, eligible, options)
+    plan, mover = Window.partitionBy("move_plan_id"), Window.partitionBy("move_plan_id", "mover_id")
+    best = F.min(F.when(F.col("total").isNotNull(), F.struct("total", "move_date"))).over(plan)
+    planned = F.max(F.when(F.col("request_id") % days == 0, F.col("total"))).over(mover)
+    return quote_table(quotes, [
+        "move_date", F.coalesce(F.col("move_date") == best["move_date"], F.lit(False)).alias("cheapest_day"),
+        (planned - F.col("total")).cast("decimal(24,4)").alias("saving"),
+    ]).drop("request_id")
+
+
 def quote_summary(ctx: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per request: how many movers can quote it, and the lowest total (NULL when none)."""
     per = quotes.groupBy("request_id").agg(
@@ -710,6 +732,10 @@ def run_quote_movers(spark: SparkSession, root: str) -> DataFrame:
     return quote_table(quotes)
 
 
+def run_quote_flexible_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quote_flexible_dates(Tables(spark, root))
+
+
 def run_quote_summary(spark: SparkSession, root: str) -> DataFrame:
     _, (ctx, _, quotes) = _all_plans(spark, root)
     return quote_summary(ctx, quotes)
@@ -725,8 +751,8 @@ def run_route_miles(spark: SparkSession, root: str) -> DataFrame:
     return quotes.select("request_id", "move_plan_id", "price_chart_id", "route_miles", "recache_and_rerun")
 
 
-def run_tiered_rate(spark: SparkSession, root: str) -> DataFrame:
-    _, (_, _, quotes) = _all_plans(spark, root)
+def tiered_rate(quotes: DataFrame) -> DataFrame:
+    """What a card's volume tiers make of each quote's volume, for long-distance and for local moves."""
     v = F.col("volume")
     long_c = F.lit(1) + F.try_divide(F.coalesce(F.col("long_tier_total"), _zero()), v)
     local_c = F.try_divide(F.coalesce(F.col("local_tier_total"), _zero()), v)
@@ -740,6 +766,11 @@ def run_tiered_rate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_tiered_rate(spark: SparkSession, root: str) -> DataFrame:
+    _, (_, _, quotes) = _all_plans(spark, root)
+    return tiered_rate(quotes)
+
+
 def run_realised_adjustments(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     _, _, quotes = quote_movers(t, matching.requests_for_all_plans(t.move_plans, for_estimate=True))

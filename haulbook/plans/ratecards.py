@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.money import dollars_from_cents
@@ -309,17 +309,21 @@ def run_storage_cost(spark: SparkSession, root: str) -> DataFrame:
     return storage_cost(t.jobs, t.move_plans, t.addresses, t.plan_items, t.price_charts)
 
 
+def certificates_needed() -> Column:
+    """How many of the stops on a row need a certificate of insurance."""
+    return F.aggregate(
+        F.array(*[F.col(f"{p}.certificate_of_insurance_required") for _, p in ROLES]),
+        F.lit(0),
+        lambda acc, x: acc + F.when(is_true(x), F.lit(1)).otherwise(F.lit(0)),
+    )
+
+
 def insurance_cost(
     jobs: DataFrame, plans: DataFrame, addresses: DataFrame, charts: DataFrame
 ) -> DataFrame:
     """Certificate-of-insurance charge: stops needing one times the card's charge."""
     stops = plan_stops(plans, addresses)
-    needing = F.aggregate(
-        F.array(*[F.col(f"{p}.certificate_of_insurance_required") for _, p in ROLES]),
-        F.lit(0),
-        lambda acc, x: acc + F.when(is_true(x), F.lit(1)).otherwise(F.lit(0)),
-    )
-    facts = stops.select("move_plan_id", needing.alias("stops_needing_coi"))
+    facts = stops.select("move_plan_id", certificates_needed().alias("stops_needing_coi"))
     fee = broadcast_if_small(
         charts.select(F.col("id").alias("price_chart_id"), "coi_charge_cents")
     )

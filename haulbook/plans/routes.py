@@ -28,6 +28,27 @@ def route_pairs(route: Column) -> Column:
     return F.zip_with(F.slice(route, F.lit(1), count), F.slice(route, F.lit(2), count), lambda a, b: undirected(a["key"], b["key"]))
 
 
+def billed_legs(depot_key: Column, local: Column) -> tuple[Column, Column]:
+    """The legs of a booked route from depot to depot, and those billed apart from it, as arrays.
+
+    Reads the plan's stops and `storage_move_out_date` on the row.  Legs
+    without two different keys are left out.
+    """
+    depot = F.struct(depot_key.alias("key"))
+    pu, epu, do, edo = (
+        F.when(F.col(p).isNotNull(), F.struct(F.col(f"{p}.distance_cache_key").alias("key"))) for p in ("pu", "epu", "do", "edo")
+    )
+    through = F.col("do").isNotNull() & local
+    stored = F.col("storage_move_out_date").isNotNull()
+    way = (
+        F.when(through & ~stored, route_pairs(_route(depot, pu, epu, do, edo, depot)))
+        .when(through, route_pairs(_route(depot, pu, epu, depot, do, edo, depot)))
+        .otherwise(route_pairs(_route(depot, pu, epu, depot)))
+    )
+    apart = F.when(~through, route_pairs(_route(do, edo))).otherwise(F.array())
+    return F.filter(way, lambda leg: leg.isNotNull()), F.filter(apart, lambda leg: leg.isNotNull())
+
+
 def missing_route_legs(
     jobs: DataFrame, plans: DataFrame, addresses: DataFrame, charts: DataFrame, distances: DataFrame
 ) -> DataFrame:
@@ -47,18 +68,8 @@ def missing_route_legs(
         jobs.select("move_plan_id", "price_chart_id").join(cards, "price_chart_id")
         .join(plan_stops(plans, addresses, ["storage_move_out_date"]), "move_plan_id")
     )
-    depot = F.struct(F.col("depot").alias("key"))
-    pu, epu, do, edo = (
-        F.when(F.col(p).isNotNull(), F.struct(F.col(f"{p}.distance_cache_key").alias("key"))) for p in ("pu", "epu", "do", "edo")
-    )
-    stored = F.col("storage_move_out_date").isNotNull()
-    legs = (
-        F.when(F.col("do").isNotNull() & is_local() & ~stored, route_pairs(_route(depot, pu, epu, do, edo, depot)))
-        .when(F.col("do").isNotNull() & is_local(), route_pairs(_route(depot, pu, epu, depot, do, edo, depot)))
-        .otherwise(F.concat(route_pairs(_route(depot, pu, epu, depot)), route_pairs(_route(do, edo))))
-    )
     needed = (
-        booked.select(F.explode(F.array_distinct(F.filter(legs, lambda leg: leg.isNotNull()))).alias("leg"))
+        booked.select(F.explode(F.array_distinct(F.concat(*billed_legs(F.col("depot"), is_local())))).alias("leg"))
         .groupBy("leg.key_a", "leg.key_b").agg(F.count(F.lit(1)).alias("jobs"))
     )
     known = distances.filter("miles IS NOT NULL").select(undirected(F.col("from_key"), F.col("to_key")).alias("leg"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.functions.states import audited_job
 from haulbook.plans.funnels import distinct_logs
+from haulbook.session import shared_work_dir
 from haulbook.sources.tables import Tables
 
 CONTACT_CLICKS = ("email_click", "phone_click", "url_click")
@@ -52,6 +54,41 @@ def settle_bookings(estimates: DataFrame, plans: DataFrame, adjustments: DataFra
     )
 
 
+def reconcile_payments(
+    payments: DataFrame, jobs: DataFrame, plans: DataFrame, estimates: DataFrame, adjustments: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What each plan owes after staff corrections against what was charged and paid, and entries of no plan.
+
+    A plan owes the settled total of its newest estimate once it is booked.
+    Entries name a plan or a job, whose ids can be equal numbers; they are
+    summed by what they name before they meet plans.
+    """
+    plan_ids = plans.select(F.col("id").alias("move_plan_id"))
+    owners = (
+        jobs.select(F.lit("Job").alias("chargeable_type"), F.col("id").alias("chargeable_id"), "move_plan_id")
+        .join(plan_ids, "move_plan_id", "left_semi")
+        .unionByName(plan_ids.select(F.lit("MovePlan").alias("chargeable_type"), F.col("move_plan_id").alias("chargeable_id"), "move_plan_id"))
+    )
+    named = ["chargeable_type", "chargeable_id"]
+    amount = F.when(F.col("kind") == "Refund", -F.col("amount")).otherwise(F.col("amount"))
+    sums = payments.groupBy(*named).agg(F.sum(amount).alias("charged"), F.sum(F.when(F.col("payment_id").isNotNull(), amount)).alias("paid"))
+    entries = sums.join(owners, named).groupBy("move_plan_id").agg(F.sum("charged").alias("charged"), F.sum("paid").alias("paid"))
+
+    newest = (
+        estimates.filter("total IS NOT NULL").join(plan_ids, "move_plan_id", "left_semi")
+        .groupBy("move_plan_id").agg(F.max(F.struct("created_at", "id", "total")).alias("e")).select("move_plan_id", "e.id", "e.total")
+    )
+    booked = jobs.filter(audited_job()).select("move_plan_id", F.lit(True).alias("booked")).distinct()
+    owed = settle_bookings(newest, plans, adjustments).join(booked, "move_plan_id", "left").select(
+        "move_plan_id", F.when(F.col("booked"), F.col("final_total")).alias("owed")
+    )
+    sum_of = lambda name: F.coalesce(name, F.lit(0)).cast("decimal(38,2)").alias(name)
+    balances = entries.join(owed, "move_plan_id", "full").select(
+        "move_plan_id", F.coalesce("owed", F.lit(0.0)).alias("due"), sum_of("charged"), sum_of("paid")
+    )
+    return balances.withColumn("balance", F.col("due") - F.col("paid").cast("double")), payments.join(owners, named, "left_anti")
+
+
 MOVER_SCORECARD_SQL = """
 WITH logs AS (SELECT DISTINCT ON (id) * FROM estimate_logs),
 quoted AS (SELECT DISTINCT mover_id, move_plan_id FROM logs WHERE move_plan_id IS NOT NULL),
@@ -118,6 +155,14 @@ def run_settle_bookings(spark: SparkSession, root: str) -> DataFrame:
     return settle_bookings(t.estimates, t.move_plans, t.admin_adjustments)
 
 
+def run_reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Balances of all plans; entries that belong to no plan are written to a fresh folder of their own."""
+    t = Tables(spark, root)
+    balances, unowned = reconcile_payments(t.payment_entries, t.jobs, t.move_plans, t.estimates, t.admin_adjustments)
+    unowned.write.parquet(shared_work_dir(spark, "payments_of_no_plan"))
+    return balances
+
+
 def run_mover_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One scorecard row for every mover."""
     t = Tables(spark, root)

@@ -106,7 +106,7 @@ DDL = {
         "balancing_rate_secondary DECIMAL(6,2), capacity_primary INT, capacity_secondary INT"
     ),
     # Optional pricing inputs.  Jobs treat a missing table as empty.
-    "route_distances": "from_key STRING, to_key STRING, miles DECIMAL(10,2)",
+    "route_distances": "id BIGINT, from_key STRING, to_key STRING, miles DECIMAL(10,2)",
     "volume_tiers": (
         "id BIGINT, price_chart_id BIGINT, kind STRING, cubic_foot_min INT, cubic_foot_max INT, "
         "discount_percentage DECIMAL(6,2)"
