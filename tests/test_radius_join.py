@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from haulbook.functions.geo import EARTH_RADIUS_MILES
-from haulbook.operators.radius import radius_join
+from haulbook.operators.radius import radius_join, site_cells
 
 
 def _haversine(lat1, lon1, lat2, lon2):
@@ -24,7 +24,7 @@ def test_grid_join_equals_brute_force(spark):
     points = [(i, rng.uniform(-89.9, 89.9), rng.uniform(-180, 180)) for i in range(600)]
     # Odd points: the antimeridian, a pole, the equator, unknown positions.
     points += [(1000, 0.0, 179.99), (1001, 89.99, 10.0), (1002, 0.0, -179.99), (1003, None, 5.0)]
-    sites = [(i, rng.uniform(-85, 85), rng.uniform(-180, 180), float(rng.choice([5, 50, 400, 2500])))
+    sites = [(i, rng.uniform(-85, 85), rng.uniform(-180, 180), float(rng.choice([5, 50, 400, 1000, 2500, 6000, 11000])))
              for i in range(60)]
     sites += [(100, 0.0, -179.9, 30.0), (101, 88.0, 0.0, 300.0), (102, 10.0, 10.0, None)]
     pdf = spark.createDataFrame(points, "pid int, plat double, plon double")
@@ -59,3 +59,10 @@ def test_grid_join_distance_column(spark):
     sdf = spark.createDataFrame([(1, 40.5, -74.0, 100.0)], "sid int, slat double, slon double, radius double")
     row = radius_join(pdf, sdf, "plat", "plon", "slat", "slon", "radius").select(F.col("miles")).first()
     assert abs(row.miles - _haversine(40.0, -74.0, 40.5, -74.0)) < 1e-9
+
+
+def test_cells_stay_few_whatever_the_radius(spark):
+    radii = [0.0, 1.0, 100.0, 500.0, 560.0, 1000.0, 4000.0, 4500.0, 12000.0]
+    sdf = spark.createDataFrame([(60.0, 5.0, r) for r in radii], "lat double, lon double, radius double")
+    counts = site_cells(sdf, "lat", "lon", F.col("radius")).groupBy("radius").count().collect()
+    assert len(counts) == len(radii) and max(r["count"] for r in counts) < 1000
