@@ -84,9 +84,14 @@ def tree_level(below: DataFrame) -> DataFrame:
 
 
 def differing(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The (file, node) whose hashes differ or that only one side has."""
+    """The (file, node) whose hashes differ or that only one side has.
+
+    They are written, as both sides of the level below are cut down to them;
+    otherwise every level would double the plan.
+    """
     other = right.withColumnRenamed("hash", "other")
-    return left.join(other, ["file", "node"], "full").filter(~F.col("hash").eqNullSafe(F.col("other")))
+    found = left.join(other, ["file", "node"], "full").filter(~F.col("hash").eqNullSafe(F.col("other")))
+    return staged(found.select("file", "node"), "archive-differences")
 
 
 def audit(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -111,9 +116,8 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
             for x in levels.pop()
         ]
         found = differing(*inside)
-    ranges = found.select("file", "node")
     own, theirs = (
-        x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(ranges, ["file", "node"], "left_semi")
+        x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(found, ["file", "node"], "left_semi")
         .select("file", "offset", F.struct("length", "page_id", "hash").alias(side))
         for x, side in zip(indexes, ("own", "theirs"), strict=True)
     )
