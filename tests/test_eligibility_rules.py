@@ -132,3 +132,14 @@ def test_route_rule(spark, error, card, stops):
     found = lambda changes: [r.error for r in validation.validate_routes(
         tables(spark, **rows | dict(price_charts=[rows["price_charts"][0] | changes], mover_locations=[area])), checks).collect()]
     assert found(card) == [error] and found({}) == []
+
+
+def test_candidates_are_spread_over_all_tasks(spark):
+    rows = worked_quote_rows()
+    rows["move_plans"] = [dict(rows["move_plans"][0], id=i, uuid=f"u-{i}") for i in range(40)]
+    rows["addresses"] = [dict(a, id=100 * i + a["id"], move_plan_id=i) for i in range(40) for a in rows["addresses"]]
+    t = tables(spark, **rows)
+    ctx = matching.request_context(t, matching.requests_for_all_plans(t.move_plans, for_estimate=True))
+    eligible, _ = matching.staged_candidates(t, ctx)
+    sizes = eligible.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 40 and len(sizes) > 1
