@@ -10,7 +10,7 @@ order in which it sent the hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ BUCKET_BYTES = 16_000_000
 # A bucket's hashes are added up in this many ranges, one after the other.
 RANGES = 16
 
-Hashes = Callable[[list[str | None]], np.ndarray]
+Hashes = Callable[[Iterable[str | None]], np.ndarray]
 
 
 def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -39,6 +39,11 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.select(block.alias("block"), "text", others.alias("row")), size // BUCKET_BYTES + 1
 
 
+def strings(texts: pa.ChunkedArray) -> Iterator[str | None]:
+    """The texts of a column one by one, so that they are never all held a second time."""
+    return (text.as_py() for text in texts)
+
+
 def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins and ends in sorted 64-bit hashes."""
     bounds = [(i << 64) // buckets for i in range(1, buckets)]
@@ -66,7 +71,7 @@ def hash_totals(blocks: DataFrame, buckets: int, hashes: Hashes, width: int = 8)
 
     def send(table: pa.Table) -> pa.Table:
         release_memory()
-        found, counts = np.unique(cut(hashes(table["text"].to_pylist()), width), return_counts=True)
+        found, counts = np.unique(cut(hashes(strings(table["text"])), width), return_counts=True)
         edges = bucket_edges(found, buckets)
         spans = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
         return pa.table({
@@ -107,9 +112,13 @@ def cut(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes if width == 8 else hashes & np.uint64(((1 << 8 * width) - 1) << (64 - 8 * width))
 
 
+def answered_bits(answers: pa.Table) -> np.ndarray:
+    """The answered bytes of a block's distinct hashes, in ascending order of these."""
+    order = np.argsort(answers["bucket"].to_numpy()) if len(answers) else []
+    return np.frombuffer(b"".join(answers["bits"][int(i)].as_buffer() for i in order), np.uint8)
+
+
 def bits_of(hashes: np.ndarray, answers: pa.Table, width: int = 8) -> np.ndarray:
     """The answered byte of every hash of a block, in the order of `hashes`."""
     _, place = np.unique(cut(hashes, width), return_inverse=True)
-    order = np.argsort(answers["bucket"].to_numpy()) if len(answers) else []
-    parts = answers["bits"].to_pylist()
-    return np.frombuffer(b"".join(parts[i] for i in order), np.uint8)[place]
+    return answered_bits(answers)[place]

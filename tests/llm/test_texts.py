@@ -6,8 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -59,6 +62,21 @@ def test_repeated_windows_are_removed(docs):
     assert got == want
 
 
+def test_a_block_is_cut_without_holding_its_texts_twice():
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(1000)) for _ in range(1000)]
+    table = pa.table({"row": pa.array(range(len(texts))), "text": pa.array(texts, pa.string())})
+    distinct = len(np.unique(repeated_passages.all_windows(texts, 35)))
+    answers = pa.table({"bucket": pa.array([0], pa.int32()), "bits": pa.array([bytes(distinct)], pa.binary())})
+    tracemalloc.start()
+    got = repeated_passages.cut_block(table, answers, 35)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got["text"].to_pylist() == texts and set(got["n_removed"].to_pylist()) == {0}
+    # Two copies of the windows' hashes, 8 bytes each, and what a chunk needs.
+    assert peak < 16 * distinct + 20_000_000
+
+
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates_match_all_pairs(docs, n, percent):
     sets = {}
