@@ -284,3 +284,10 @@ def test_partner_sites_show_their_own_hidden_movers(spark):
     asked = queue.unionByName(queue.limit(1).withColumn("plan_uuid", F.lit("unknown")))
     got = pricing.answer_requests(t, asked).collect()
     assert [(q.request_id, q.mover_id, q.move_date, q.packing) for q in got] == [(1, 1, dt.date(2020, 6, 9), True)]
+
+
+def test_each_candidate_is_read_once_however_many_ledgers_are_listed(spark):
+    _, _, _, quotes = _quote(spark, for_estimate=True)
+    plan = pricing.realised_adjustments(quotes)._jdf.queryExecution().optimizedPlan().toString()
+    candidates = [line for line in plan.splitlines() if "Relation" in line and "location_type" in line]
+    assert len(candidates) == 1
