@@ -18,6 +18,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import ahocorasick
@@ -62,9 +63,7 @@ class BytePairEncoder:
         for data, rank in ranks.items():
             self.automaton.add_word(data.decode("latin-1"), (len(data), rank))
         self.automaton.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self.forget()
         size = max(self.token, default=-1) + 1
         self._lengths = np.zeros(size, np.int64)
         for rank, data in self.token.items():
@@ -72,6 +71,12 @@ class BytePairEncoder:
         self._starts = np.concatenate(([0], np.cumsum(self._lengths)))
         self._bytes = np.frombuffer(b"".join(self.token.get(i, b"") for i in range(size)), np.uint8)
 
+    def forget(self) -> None:
+        """Drop the remembered words and token pairs; they take several times the memory of the vocabulary."""
+        self._fits: dict[tuple[int, int], bool] = {}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
     def _merged(self, data: bytes) -> list[int]:
         """Merge pair by pair; only used on the joined bytes of two tokens."""
         ranks, none = self.ranks, len(self.ranks) + 1
@@ -162,6 +167,18 @@ def encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(read_ranks(path))
 
 
+@contextmanager
+def task_encoder(path: str) -> Iterator[BytePairEncoder]:
+    """The encoder for one task.  Spark reuses the process for other work, so what it remembers goes with the task."""
+    release_memory()
+    bpe = encoder(path)
+    try:
+        yield bpe
+    finally:
+        bpe.forget()
+        release_memory()
+
+
 def share_ranks(spark: SparkSession, ranks_path: str | None = None) -> str:
     """Send the rank file to every executor and return the name it has there.
 
@@ -190,11 +207,10 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     schema = StructType([*others.schema.fields]).add("token_ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
-        bpe = encoder(SparkFiles.get(name))
-        for batch in in_slices(batches):
-            ids = [bpe.encode(t or "").astype(np.int32) for t in batch["text"].to_pylist()]
-            yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+        with task_encoder(SparkFiles.get(name)) as bpe:
+            for batch in in_slices(batches):
+                ids = [bpe.encode(t or "").astype(np.int32) for t in batch["text"].to_pylist()]
+                yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 
     return others.mapInArrow(encode, schema)
 
@@ -209,20 +225,19 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFr
     name = share_ranks(docs.sparkSession, ranks_path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
-        bpe = encoder(SparkFiles.get(name))
-        for batch in in_slices(batches):
-            counts, ids_hex, decoded_hex = [], [], []
-            for text in batch["text"].to_pylist():
-                ids = bpe.encode(text or "")
-                counts.append(len(ids))
-                ids_hex.append(hashlib.sha256(ids.tobytes()).hexdigest())
-                decoded_hex.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_hex, pa.string()),
-                 pa.array(decoded_hex, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+        with task_encoder(SparkFiles.get(name)) as bpe:
+            for batch in in_slices(batches):
+                counts, ids_hex, decoded_hex = [], [], []
+                for text in batch["text"].to_pylist():
+                    ids = bpe.encode(text or "")
+                    counts.append(len(ids))
+                    ids_hex.append(hashlib.sha256(ids.tobytes()).hexdigest())
+                    decoded_hex.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_hex, pa.string()),
+                     pa.array(decoded_hex, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

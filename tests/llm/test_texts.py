@@ -118,6 +118,20 @@ def test_ids_equal_those_of_the_tokenizer_library(docs):
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
 
 
+def test_encoding_leaves_no_memos_in_the_workers(spark, docs):
+    name = byte_bpe.share_ranks(spark)
+    assert byte_bpe.encode_texts(docs).count() == byte_bpe.round_trip_digests(docs).count() > 0
+    byte_bpe.round_trip_digests(docs).collect()
+
+    def remembered(batches):
+        for _ in batches:
+            bpe = byte_bpe.encoder(byte_bpe.SparkFiles.get(name))
+            yield pa.RecordBatch.from_pydict({"words": [len(bpe._known) + len(bpe._older) + len(bpe._fits)]})
+
+    held = spark.range(0, 8, 1, 8).mapInArrow(remembered, "words long").collect()
+    assert [r.words for r in held] == [0] * 8
+
+
 def test_conversations_read_back(spark):
     # Made-up turns; some hold control strings and backslashes.
     turns = [
