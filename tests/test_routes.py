@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from haulbook.plans import coverage, routes
+from haulbook.plans import coverage, pricing, routes
 from tests.builders import tables, worked_quote_rows
 
 
@@ -50,3 +50,13 @@ def test_a_drop_off_without_position_leaves_the_pick_up_to_decide(spark, lat, lo
     t = tables(spark, **dict(rows, addresses=[rows["addresses"][0], dict(rows["addresses"][1], latitude=lat, longitude=lon)]))
     (pair,) = coverage.local_coverage(t.move_plans, t.addresses, t.price_charts).collect()
     assert pair.miles == pytest.approx(miles, abs=0.1)
+
+
+def test_a_pair_of_keys_has_one_distance_found_without_sorting(spark):
+    legs = [("A", "B", "3.00"), ("A", "B", "2.00"), ("B", "A", "1.00"), ("C", "D", "5.00"), ("C", "D", None), ("E", "F", "7.00")]
+    known = tables(spark, route_distances=[dict(from_key=a, to_key=b, miles=m and D(m)) for a, b, m in legs]).route_distances
+    roads = pricing.distance_lookup(known)
+    assert {(r.a, r.b): r.road_miles for r in roads.collect()} == {
+        ("A", "B"): D("2.00"), ("B", "A"): D("1.00"), ("C", "D"): None, ("D", "C"): None, ("E", "F"): D("7.00"), ("F", "E"): D("7.00"),
+    }
+    assert "Sort" not in roads._jdf.queryExecution().sparkPlan().toString()
