@@ -291,3 +291,12 @@ def test_each_candidate_is_read_once_however_many_ledgers_are_listed(spark):
     plan = pricing.realised_adjustments(quotes)._jdf.queryExecution().optimizedPlan().toString()
     candidates = [line for line in plan.splitlines() if "Relation" in line and "location_type" in line]
     assert len(candidates) == 1
+
+
+def test_finished_terms_are_ranked_as_one_value(spark):
+    _, _, _, quotes = _quote(spark)
+    node = pricing.quote_table(quotes)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().apply(0)
+    # Quotes have 47 columns; sorting them apart means writing each of them anew at every step.
+    assert node.output().size() < 30
