@@ -143,3 +143,13 @@ def test_candidates_are_spread_over_all_tasks(spark):
     eligible, _ = matching.staged_candidates(t, ctx)
     sizes = eligible.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 40 and len(sizes) > 1
+
+
+def test_areas_of_a_card_are_searched_once_per_candidate(spark):
+    t = tables(spark, **worked_quote_rows())
+    ctx = matching.request_context(t, matching.requests_for_all_plans(t.move_plans))
+    eligible, _ = matching.staged_candidates(t, ctx)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = eligible._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("array_min(") == 1
